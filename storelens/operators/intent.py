@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import (IDF, CountVectorizer, IndexToString, NGram, RegexTokenizer, SQLTransformer,
-                                StopWordsRemover, StringIndexer)
+from pyspark.ml.feature import (IDF, CountVectorizer, ElementwiseProduct, IndexToString, NGram, Normalizer,
+                                RegexTokenizer, SQLTransformer, StopWordsRemover, StringIndexer)
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def split_examples(examples: DataFrame, label_set: str, holdout_mod: int = 5) ->
     return rows.where(~held), rows.where(held)
 
 
-def naive_bayes_pipeline() -> Pipeline:
+def _nb_features() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="intent", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_PATTERN, toLowercase=True),
@@ -37,11 +38,35 @@ def naive_bayes_pipeline() -> Pipeline:
         NGram(n=2, inputCol="words", outputCol="bigrams"),
         SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
         CountVectorizer(inputCol="terms", outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(modelType="multinomial", smoothing=1.0),
     ])
 
 
+class NaiveBayesIntent:
+    """Multinomial naive Bayes over L2-normalised TF-IDF of unigrams and bigrams.
+
+    Term weights use the smoothed inverse document frequency plus one, so a term seen in
+    every question keeps weight 1 instead of vanishing (Spark's IDF stage alone gives 0).
+    """
+
+    def __init__(self, smoothing: float = 1.0):
+        self.smoothing = smoothing
+
+    def fit(self, training: DataFrame) -> PipelineModel:
+        front = _nb_features().fit(training)
+        tf = front.transform(training)
+        idf = IDF(inputCol="tf", outputCol="_idf").fit(tf)
+        weights = Vectors.dense([w + 1.0 for w in idf.idf.toArray()])
+        scale = ElementwiseProduct(inputCol="tf", outputCol="tfidf", scalingVec=weights)
+        norm = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
+        nb = NaiveBayes(modelType="multinomial", smoothing=self.smoothing).fit(
+            norm.transform(scale.transform(tf)))
+        return PipelineModel(stages=front.stages + [scale, norm, nb])
+
+
+def naive_bayes_pipeline() -> NaiveBayesIntent:
+    return NaiveBayesIntent()
+
+
 def logistic_pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="intent", outputCol="label", handleInvalid="keep"),
@@ -52,7 +77,7 @@ def logistic_pipeline() -> Pipeline:
     ])
 
 
-def fit(pipeline: Pipeline, training: DataFrame) -> PipelineModel:
+def fit(pipeline, training: DataFrame) -> PipelineModel:
     return pipeline.fit(training.select("text", "intent").where(F.col("text").isNotNull()))
 
 
