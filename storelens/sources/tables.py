@@ -47,3 +47,18 @@ def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dataset_columns")
+
+
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path a file stream reads a table from: its folder, or a glob naming its single file.
+
+    A file stream source needs a folder or a pattern; a table stored as one file is
+    matched by a character-class glob on its own name.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
