@@ -30,6 +30,40 @@ SELECT dimension, label, coalesce(CAST(sum(CAST(s AS DECIMAL(24,6))) AS DOUBLE),
 FROM u WHERE label IS NOT NULL GROUP BY dimension, label
 """
 
+# Reference SQL for region_performance.
+REGION_PERFORMANCE_SQL = """
+WITH g AS (
+  SELECT region,
+         coalesce(CAST(sum(CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6))) AS DOUBLE), 0) AS sales,
+         coalesce(CAST(sum(CAST(CASE WHEN isnan(profit) THEN NULL ELSE profit END AS DECIMAL(24,6))) AS DOUBLE), 0) AS profit
+  FROM order_lines WHERE region IS NOT NULL GROUP BY region)
+SELECT region, sales, profit, CASE WHEN sales > 0 THEN profit / sales * 100.0 ELSE 0.0 END AS margin_pct FROM g
+"""
+
+# Reference SQL for segment_performance.
+SEGMENT_PERFORMANCE_SQL = """
+WITH l AS (SELECT segment, order_id, customer_id,
+                  CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s,
+                  CAST(CASE WHEN isnan(profit) THEN NULL ELSE profit END AS DECIMAL(24,6)) AS p
+           FROM order_lines WHERE segment IS NOT NULL)
+SELECT segment, coalesce(CAST(sum(s) AS DOUBLE), 0) AS total_sales, CAST(sum(s) AS DOUBLE) / count(s) AS avg_sales,
+       coalesce(CAST(sum(p) AS DOUBLE), 0) AS total_profit, CAST(sum(p) AS DOUBLE) / count(p) AS avg_profit,
+       count(DISTINCT order_id) AS n_orders, count(DISTINCT customer_id) AS n_customers
+FROM l GROUP BY segment
+"""
+
+# Reference SQL for share_of_total.
+SHARE_OF_TOTAL_SQL = """
+WITH u AS (SELECT 'category' AS dimension, category AS label, sales FROM order_lines
+           UNION ALL SELECT 'region', region, sales FROM order_lines),
+g AS (SELECT dimension, label,
+             coalesce(CAST(sum(CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6))) AS DOUBLE), 0) AS s
+      FROM u WHERE label IS NOT NULL GROUP BY dimension, label)
+SELECT dimension, label, round_even(s, 2) AS sales,
+       coalesce(round_even(s * 100.0 / nullif(sum(s) OVER (PARTITION BY dimension), 0), 1), 0.0) AS share_pct
+FROM g
+"""
+
 
 def breakdown(lines: DataFrame, dimensions: list[str] = BREAKDOWN_DIMENSIONS) -> DataFrame:
     long = dimension_long(lines, {d: F.col(d) for d in dimensions}, ["sales", "profit"])

@@ -42,6 +42,31 @@ SELECT category, total_sales, total_profit, total_quantity, n_orders, n_customer
 FROM g
 """
 
+# Reference SQL for loss_and_discount_share.
+LOSS_AND_DISCOUNT_SHARE_SQL = """
+WITH l AS (SELECT CASE WHEN isnan(sales) THEN NULL ELSE sales END AS s,
+                  CASE WHEN isnan(profit) THEN NULL ELSE profit END AS p,
+                  CASE WHEN isnan(discount) THEN NULL ELSE discount END AS d FROM order_lines)
+SELECT min(s) AS min_sales, max(s) AS max_sales, min(p) AS min_profit, max(p) AS max_profit,
+       count(*) FILTER (WHERE p < 0) AS loss_rows,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE round_even(count(*) FILTER (WHERE p < 0) * 100.0 / count(*), 2) END AS loss_pct,
+       count(*) FILTER (WHERE d > 0) AS discounted_rows,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE round_even(count(*) FILTER (WHERE d > 0) * 100.0 / count(*), 2) END
+         AS discounted_pct
+FROM l
+"""
+
+# Reference SQL for slice_summary.
+SLICE_SUMMARY_SQL = """
+WITH u AS (SELECT 'category' AS dimension, lower(category) AS value_lower, sales FROM order_lines
+           UNION ALL SELECT 'region', lower(region), sales FROM order_lines),
+l AS (SELECT dimension, value_lower, CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s
+      FROM u WHERE value_lower IS NOT NULL)
+SELECT dimension, value_lower, coalesce(CAST(sum(s) AS DOUBLE), 0) AS total_sales,
+       CAST(sum(s) AS DOUBLE) / count(s) AS mean_sales, count(*) AS n_rows
+FROM l GROUP BY dimension, value_lower
+"""
+
 
 def delay_days(lines: DataFrame) -> Column:
     return whole_days(day_first_date("order_date"), day_first_date("ship_date"))

@@ -18,7 +18,7 @@ from storelens.operators.profiling import row_groups, value_counts
 
 # Reference SQL for duplicate_summary (exact copies; NULLs compare equal).
 DUPLICATE_SUMMARY_SQL = """
-WITH g AS (SELECT count(*) AS n FROM order_lines GROUP BY ALL)
+WITH g AS (SELECT *, count(*) AS n FROM order_lines GROUP BY ALL)
 SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows,
        CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicate_rows,
        CASE WHEN coalesce(sum(n), 0) = 0 THEN 0.0
@@ -26,6 +26,34 @@ SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows,
 FROM g
 """
 
+# Reference SQL for missing_report (NULL, and NaN in floating columns, are missing).
+MISSING_REPORT_SQL = """
+WITH c AS (
+  UNPIVOT (SELECT
+      count(*) FILTER (WHERE row_id IS NULL) AS row_id, count(*) FILTER (WHERE order_id IS NULL) AS order_id,
+      count(*) FILTER (WHERE order_date IS NULL) AS order_date, count(*) FILTER (WHERE ship_date IS NULL) AS ship_date,
+      count(*) FILTER (WHERE ship_mode IS NULL) AS ship_mode, count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+      count(*) FILTER (WHERE customer_name IS NULL) AS customer_name, count(*) FILTER (WHERE segment IS NULL) AS segment,
+      count(*) FILTER (WHERE country IS NULL) AS country, count(*) FILTER (WHERE city IS NULL) AS city,
+      count(*) FILTER (WHERE state IS NULL) AS state, count(*) FILTER (WHERE postal_code IS NULL) AS postal_code,
+      count(*) FILTER (WHERE region IS NULL) AS region, count(*) FILTER (WHERE product_id IS NULL) AS product_id,
+      count(*) FILTER (WHERE category IS NULL) AS category, count(*) FILTER (WHERE sub_category IS NULL) AS sub_category,
+      count(*) FILTER (WHERE product_name IS NULL) AS product_name,
+      count(*) FILTER (WHERE sales IS NULL OR isnan(sales)) AS sales,
+      count(*) FILTER (WHERE quantity IS NULL) AS quantity,
+      count(*) FILTER (WHERE discount IS NULL OR isnan(discount)) AS discount,
+      count(*) FILTER (WHERE profit IS NULL OR isnan(profit)) AS profit,
+      count(*) FILTER (WHERE loaded_at IS NULL) AS loaded_at
+    FROM order_lines) ON COLUMNS(*) INTO NAME column_name VALUE missing_count),
+n AS (SELECT count(*) AS rows FROM order_lines),
+p AS (SELECT column_name, missing_count, round_even(missing_count * 100.0 / rows, 2) AS missing_pct FROM c, n
+      WHERE missing_count > 0)
+SELECT column_name, missing_count, missing_pct,
+       CASE WHEN missing_pct <= 0 THEN 'None' WHEN missing_pct <= 5 THEN 'Low' WHEN missing_pct <= 20 THEN 'Moderate'
+            WHEN missing_pct <= 50 THEN 'High' ELSE 'Critical' END AS severity
+FROM p
+"""
+
 # Missing-percentage severity bands: (upper bound inclusive, label); above the last: Critical.
 SEVERITY_BANDS = [(0.0, "None"), (5.0, "Low"), (20.0, "Moderate"), (50.0, "High")]
 

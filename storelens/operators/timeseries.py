@@ -27,6 +27,28 @@ SELECT grain, period, CAST(row_number() OVER (PARTITION BY grain ORDER BY period
 FROM p
 """
 
+# Reference SQL for month_of_year_totals.
+MONTH_OF_YEAR_TOTALS_SQL = """
+WITH d AS (SELECT month(try_strptime(order_date, '%d/%m/%Y')) AS m,
+                  CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s FROM order_lines),
+g AS (SELECT m, CAST(sum(s) AS DOUBLE) AS sales FROM d WHERE m IS NOT NULL GROUP BY m)
+SELECT CAST(r.m AS INTEGER) AS month, coalesce(g.sales, 0.0) AS sales
+FROM range(1, 13) r(m) LEFT JOIN g ON g.m = r.m
+"""
+
+# Reference SQL for the zero-filled year by month grid.
+YEAR_MONTH_MATRIX_SQL = """
+WITH d AS (SELECT try_strptime(order_date, '%d/%m/%Y') AS dt,
+                  CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s FROM order_lines),
+g AS (SELECT year(dt) AS y, month(dt) AS m, coalesce(CAST(sum(s) AS DOUBLE), 0) AS sales
+      FROM d WHERE dt IS NOT NULL GROUP BY 1, 2),
+grid AS (SELECT y, r.m FROM (SELECT DISTINCT y FROM g) ys, range(1, 13) r(m)),
+f AS (SELECT grid.y, grid.m, coalesce(g.sales, 0.0) AS sales FROM grid LEFT JOIN g ON g.y = grid.y AND g.m = grid.m)
+SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, sales,
+       row_number() OVER (ORDER BY sales DESC, y, m) = 1 AS is_peak
+FROM f
+"""
+
 
 def order_dt(lines: DataFrame) -> Column:
     return day_first_date("order_date")
