@@ -6,6 +6,8 @@ and other words become NULL instead of failing the job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +24,18 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def format_shape(fmt: str) -> str:
+    """Regex of the text shapes a day/month/year pattern can parse (digits and separators)."""
+    out = re.escape(fmt)
+    for token, digits in (("yyyy", r"\d{4}"), ("MM", r"\d{2}"), ("dd", r"\d{2}")):
+        out = out.replace(token, digits)
+    return f"^{out}$"
+
+
 def parse_date(col: Column | str, fmt: str) -> Column:
-    return F.to_date(F.try_to_timestamp(_c(col), F.lit(fmt)))
+    """Strict parse; values of the wrong shape skip the parser (a failed parse is costly)."""
+    c = _c(col)
+    return F.when(c.rlike(format_shape(fmt)), F.to_date(F.try_to_timestamp(c, F.lit(fmt))))
 
 
 def day_first_date(col: Column | str) -> Column:

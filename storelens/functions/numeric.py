@@ -94,3 +94,15 @@ def money_mean(col: Column | str) -> Column:
     """Exact sum divided by the count of non-null values; NULL when none."""
     c = F.col(col) if isinstance(col, str) else col
     return F.try_divide(F.sum(c.cast(MONEY_DECIMAL)).cast("double"), F.count(c).cast("double"))
+
+
+# Text that reads as a number: decimal or scientific notation, or NaN / infinity words.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_WORDS = ["nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
+
+
+def text_to_double(col: Column | str) -> Column:
+    """The text as a double, NULL when it is not a number (checked by shape before casting)."""
+    c = F.col(col) if isinstance(col, str) else col
+    looks = c.rlike(NUMBER_PATTERN) | F.lower(F.trim(c)).isin(*NUMBER_WORDS)
+    return F.when(looks, c.try_cast("double"))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from storelens.functions.aliases import conform_names
 from storelens.functions.dates import any_probe_date
 from storelens.functions.numeric import (FLOAT_TYPES, family_of, is_missing, money_mean,
-                                         numeric_columns, pct, string_columns)
+                                         numeric_columns, pct, string_columns, text_to_double)
 from storelens.functions.quantiles import quantile_table
 
 
@@ -34,6 +34,27 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+# Any Unicode white space (no-break space included) at either end of a value.
+PADDING_PATTERN = r"(?U)^\s|\s$"
+
+
+def text_value_stats(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per text column, from its value counts: non-null values, distinct values, distinct
+    lower-cased values, the top frequency, and how many values read as numbers, dates or
+    carry padding.
+
+    Each test runs once per distinct value (weighted by its count), not once per row.
+    """
+    vc = value_counts(df, columns)
+    v, n = F.col("value"), F.col("n")
+    return vc.groupBy("column_name").agg(
+        F.sum(n).alias("nn"), F.count(F.lit(1)).alias("nd"), F.count_distinct(F.lower(v)).alias("nl"),
+        F.max(n).alias("top"),
+        F.coalesce(F.sum(F.when(text_to_double(v).isNotNull(), n)), F.lit(0)).alias("n_number"),
+        F.coalesce(F.sum(F.when(any_probe_date(v).isNotNull(), n)), F.lit(0)).alias("n_date"),
+        F.coalesce(F.sum(F.when(v.rlike(PADDING_PATTERN), n)), F.lit(0)).alias("n_padded"))
+
+
 def _position_col(columns: list[str]):
     return F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name")).cast("int")
 
@@ -227,21 +248,23 @@ def schema_digest(df: DataFrame, max_columns: int = 20, samples: int = 3, cut: i
 
 
 def infer_column_types(df: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Type family per column; date-named text columns become datetime when most rows parse."""
+    """Type family of each column; date-named text columns become datetime when most rows parse."""
     fams = {f.name: family_of(f.dataType) for f in df.schema.fields}
     has_datetime = any(v == "datetime" for v in fams.values())
     text = [c for c in df.columns if isinstance(df.schema[c].dataType, T.StringType)]
-    rates = df.agg(*[F.avg(any_probe_date(F.col(f"`{c}`")).isNotNull().cast("double")).alias(c)
-                     for c in text]) if text else None
+    rates = {}
+    if text:
+        n_rows = df.count()
+        for r in text_value_stats(df, text).collect():
+            rates[r["column_name"]] = r["n_date"] / n_rows if n_rows else None
     rows = []
     for c in df.columns:
         if c in text:
-            candidate = (not has_datetime) and any(k in c.lower() for k in ("date", "time", "year", "month"))
-            family = F.when(F.lit(candidate) & (F.col(f"`{c}`") > threshold), "datetime").otherwise("categorical")
-            rows.append(F.struct(F.lit(c).alias("column_name"), family.alias("family"),
-                                 F.col(f"`{c}`").alias("parse_rate")))
+            rate = rates.get(c, 0.0 if df.count() else None)
+            named = any(k in c.lower() for k in ("date", "time", "year", "month"))
+            family = "datetime" if (not has_datetime and named and rate is not None and rate > threshold) \
+                else "categorical"
+            rows.append((c, family, rate))
         else:
-            rows.append(F.struct(F.lit(c).alias("column_name"), F.lit(fams[c]).alias("family"),
-                                 F.lit(None).cast("double").alias("parse_rate")))
-    base = rates if rates is not None else df.sparkSession.range(1)
-    return base.select(F.inline(F.array(*rows)))
+            rows.append((c, fams[c], None))
+    return df.sparkSession.createDataFrame(rows, "column_name string, family string, parse_rate double")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions.dates import any_probe_date
-from storelens.functions.numeric import is_missing, numeric_columns, pct, string_columns
+from storelens.functions.numeric import text_to_double, is_missing, numeric_columns, pct, string_columns
 from storelens.functions.quantiles import long_numeric, quantile_table
-from storelens.operators.profiling import row_groups, value_counts
+from storelens.operators.profiling import row_groups, text_value_stats, value_counts
 
 # Reference SQL for duplicate_summary (exact copies; NULLs compare equal).
 DUPLICATE_SUMMARY_SQL = """
@@ -63,8 +63,6 @@ GRADES = [(85.0, "Excellent"), (70.0, "Good"), (50.0, "Fair"), (30.0, "Poor")]
 ISSUE_ORDER = ["mixed_types", "dates_as_text", "whitespace_padding", "inconsistent_casing",
                "near_constant"]
 
-# Any Unicode white space (no-break space included) at either end of a value.
-PADDING_PATTERN = r"(?U)^\s|\s$"
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
@@ -202,44 +200,34 @@ def approx_outlier_report(df: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def text_inconsistencies(df: DataFrame, date_share: float = 0.7, constant_share: float = 0.95) -> DataFrame:
-    """(column_name, issue, count, share) for each text issue that holds, over non-null values."""
+    """(column_name, issue, count, share) for each text issue that holds, over non-null values.
+
+    Every check derives from one value-count table, so each distinct value is probed once.
+    """
     text = string_columns(df)
-    cols = df.columns
-    aggs = []
-    for i, c in enumerate(text):
-        v = F.col(f"`{c}`")
-        aggs += [F.count(v).alias(f"nn{i}"),
-                 F.count_if(F.expr(f"try_cast(`{c}` as double)").isNotNull()).alias(f"num{i}"),
-                 F.count_if(any_probe_date(v).isNotNull()).alias(f"date{i}"),
-                 F.count_if(v.rlike(PADDING_PATTERN)).alias(f"pad{i}")]
     parts = []
     if text:
-        wide = df.agg(*aggs)
-        rows = []
-        for i, c in enumerate(text):
-            nn = F.col(f"nn{i}")
-            num, date, pad = F.col(f"num{i}"), F.col(f"date{i}"), F.col(f"pad{i}")
-            rows += [
-                F.struct(F.lit(c).alias("column_name"), F.lit("mixed_types").alias("issue"),
-                         num.alias("count"), nn.alias("nn"), ((num > 0) & (num < nn)).alias("holds")),
-                F.struct(F.lit(c).alias("column_name"), F.lit("dates_as_text").alias("issue"),
-                         date.alias("count"), nn.alias("nn"),
-                         ((nn > 0) & (date >= F.lit(date_share) * nn)).alias("holds")),
-                F.struct(F.lit(c).alias("column_name"), F.lit("whitespace_padding").alias("issue"),
-                         pad.alias("count"), nn.alias("nn"), (pad > 0).alias("holds")),
-            ]
-        parts.append(wide.select(F.inline(F.array(*rows))))
-        vc_text = value_counts(df, text)
-        casing = vc_text.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("nd"), F.count_distinct(F.lower("value")).alias("nl"),
-            F.sum("n").alias("nn"))
-        parts.append(casing.select("column_name", F.lit("inconsistent_casing").alias("issue"),
-                                   (F.col("nd") - F.col("nl")).alias("count"), "nn",
-                                   (F.col("nd") > F.col("nl")).alias("holds")))
-    vc_all = value_counts(df, cols)
-    const = vc_all.groupBy("column_name").agg(F.max("n").alias("top"), F.sum("n").alias("nn"))
-    parts.append(const.select("column_name", F.lit("near_constant").alias("issue"), F.col("top").alias("count"),
-                              "nn", (F.col("top") >= F.lit(constant_share) * F.col("nn")).alias("holds")))
+        st = text_value_stats(df, text)
+        nn = F.col("nn")
+        checks = [
+            ("mixed_types", F.col("n_number"), (F.col("n_number") > 0) & (F.col("n_number") < nn)),
+            ("dates_as_text", F.col("n_date"), (nn > 0) & (F.col("n_date") >= F.lit(date_share) * nn)),
+            ("whitespace_padding", F.col("n_padded"), F.col("n_padded") > 0),
+            ("inconsistent_casing", F.col("nd") - F.col("nl"), F.col("nd") > F.col("nl")),
+        ]
+        parts.append(st.select("column_name", F.inline(F.array(*[
+            F.struct(F.lit(name).alias("issue"), cnt.cast("long").alias("count"), nn.alias("nn"), cond.alias("holds"))
+            for name, cnt, cond in checks]))))
+    others = [c for c in df.columns if c not in text]
+    if others:
+        const = value_counts(df, others).groupBy("column_name").agg(F.max("n").alias("top"), F.sum("n").alias("nn"))
+        parts.append(const.select("column_name", F.lit("near_constant").alias("issue"),
+                                  F.col("top").cast("long").alias("count"), "nn",
+                                  (F.col("top") >= F.lit(constant_share) * F.col("nn")).alias("holds")))
+    if text:
+        parts.append(st.select("column_name", F.lit("near_constant").alias("issue"),
+                               F.col("top").cast("long").alias("count"), "nn",
+                               (F.col("top") >= F.lit(constant_share) * F.col("nn")).alias("holds")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
