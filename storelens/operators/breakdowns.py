@@ -202,12 +202,8 @@ def low_cardinality_columns(df: DataFrame, columns: list[str], lo: int, hi: int)
 
 def frequency_share(lines: DataFrame) -> DataFrame:
     """Counts and shares of the first text column with 2 to 10 distinct values."""
-    text = string_columns(lines)
-    chosen = None
-    for c in text:
-        if low_cardinality_columns(lines, [c], 2, 10):
-            chosen = c
-            break
+    fitting = low_cardinality_columns(lines, string_columns(lines), 2, 10)
+    chosen = fitting[0] if fitting else None
     schema = "column_name string, value string, n_rows bigint, share_pct double"
     if chosen is None:
         return lines.sparkSession.createDataFrame([], schema)
