@@ -61,10 +61,11 @@ def dashboard_predicate(df: DataFrame, category=ALL, region=ALL, year=ALL, profi
             preds.append(p < 0)
     if not preds:
         return None
+    # Left bare (no coalesce) so the scan can take the predicates; a NULL predicate drops the row.
     out = preds[0]
     for p in preds[1:]:
         out = out & p
-    return F.coalesce(out, F.lit(False))
+    return out
 
 
 def filter_dashboard(df: DataFrame, category=ALL, region=ALL, year=ALL, profit=ALL,

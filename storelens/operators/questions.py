@@ -174,7 +174,7 @@ def extract_entities(turns: DataFrame, products: DataFrame, metric_cut: float =
     through an equi-join on every name length the cut-off still allows (the edit
     distance is at least the length difference), so no word meets every product.
     """
-    qs = user_questions(turns).select("conv_id", "turn", F.lower("text").alias("q"))
+    qs = user_questions(turns).select("conv_id", "turn", F.coalesce(F.lower("text"), F.lit("")).alias("q"))
     words = F.filter(F.split(F.col("q"), r"\s+"), lambda w: w != "")
     years = F.filter(F.regexp_extract_all("q", F.lit(r"\b(20\d\d)\b"), 1),
                      lambda y: (y.cast("int") >= 2015) & (y.cast("int") <= 2026))
