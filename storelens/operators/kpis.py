@@ -127,6 +127,17 @@ def kpi_card_values(lines: DataFrame, roles=None) -> DataFrame:
     return agg.withColumn("profit_margin_pct", pct(F.col("total_profit"), F.col("total_sales")))
 
 
+def dashboard_kpis(lines: DataFrame) -> DataFrame:
+    """One row with both the headline KPIs and the dashboard card values, from one aggregate."""
+    k = lines.agg(*_kpi_aggs(lines), F.count(F.lit(1)).cast("double").alias("records"))
+    k = _finish_kpis(k, ["records"])
+    return k.select(
+        "*", F.col("n_orders").cast("double").alias("orders"),
+        pct(F.col("total_profit"), F.col("total_sales")).alias("profit_margin_pct"),
+        (F.col("mean_discount") * 100.0).alias("avg_discount_pct"),
+        F.col("mean_delay_days").alias("avg_delay_days"))
+
+
 def cards_long(wide: DataFrame, cards: list[str]) -> DataFrame:
     stacked = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("card"),
                                  F.col(c).cast("double").alias("value"))

@@ -46,13 +46,23 @@ def _product_totals(lines: DataFrame) -> DataFrame:
             .agg(money_sum("sales").alias("sales"), money_sum("profit").alias("profit")))
 
 
+def boards(totals: DataFrame, measures: dict[str, str], ties: list[Column], n: int) -> DataFrame:
+    """Top ``n`` groups for each measure from one aggregate: one row per (board, rank).
+
+    The groups are exploded into one copy per board and ranked by a row number per
+    board; Spark keeps each task's best ``n`` per board before the shuffle.
+    """
+    copies = F.explode(F.array(*[F.struct(F.lit(b).alias("board"), F.col(m).cast("double").alias("_key"))
+                                 for b, m in measures.items()]))
+    long = totals.select("*", copies.alias("_b")).select("*", "_b.board", "_b._key").drop("_b")
+    w = Window.partitionBy("board").orderBy(F.col("_key").desc(), *ties)
+    return long.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n).drop("_key")
+
+
 def product_leaderboards(lines: DataFrame, n: int = 10) -> DataFrame:
-    totals = _product_totals(lines)
     ties = [F.col("product_id").asc(), F.col("product_name").asc_nulls_first()]
-    by_sales = _numbered(totals, [F.col("sales").desc()] + ties, n).withColumn("board", F.lit("sales"))
-    by_profit = _numbered(totals, [F.col("profit").desc()] + ties, n).withColumn("board", F.lit("profit"))
-    cols = ["board", "rank", "product_id", "product_name", "sales", "profit"]
-    return by_sales.select(cols).unionByName(by_profit.select(cols))
+    ranked = boards(_product_totals(lines), {"sales": "sales", "profit": "profit"}, ties, n)
+    return ranked.select("board", "rank", "product_id", "product_name", "sales", "profit")
 
 
 def loss_products(lines: DataFrame, n: int = 10) -> DataFrame:
@@ -66,10 +76,8 @@ def customer_leaderboards(lines: DataFrame, n: int = 10) -> DataFrame:
     totals = (lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "customer_name")
               .agg(money_sum("sales").alias("sales"), F.count_distinct("order_id").alias("n_orders")))
     ties = [F.col("customer_id").asc(), F.col("customer_name").asc_nulls_first()]
-    by_sales = _numbered(totals, [F.col("sales").desc()] + ties, n).withColumn("board", F.lit("sales"))
-    by_orders = _numbered(totals, [F.col("n_orders").desc()] + ties, n).withColumn("board", F.lit("orders"))
-    cols = ["board", "rank", "customer_id", "customer_name", "sales", "n_orders"]
-    return by_sales.select(cols).unionByName(by_orders.select(cols))
+    ranked = boards(totals, {"sales": "sales", "orders": "n_orders"}, ties, n)
+    return ranked.select("board", "rank", "customer_id", "customer_name", "sales", "n_orders")
 
 
 def geo_leaderboards(lines: DataFrame, n: int = 10) -> DataFrame:
