@@ -172,7 +172,9 @@ def discount_brackets(lines: DataFrame) -> DataFrame:
         F.bround("avg_sales", 2).alias("avg_sales"),
         F.bround(F.coalesce("tp", F.lit(0.0)), 2).alias("total_profit"),
         F.bround("avg_profit", 2).alias("avg_profit"),
-        F.bround(safe_div(F.col("tp") * 100.0, F.col("ts"), 0.0), 1).alias("margin_pct"))
+        # The margin is taken from the sums as reported, rounded to cents.
+        F.bround(safe_div(F.bround(F.coalesce("tp", F.lit(0.0)), 2) * 100.0,
+                          F.bround(F.coalesce("ts", F.lit(0.0)), 2), 0.0), 1).alias("margin_pct"))
 
 
 def share_of_total(lines: DataFrame, dimensions=("category", "region")) -> DataFrame:
