@@ -227,48 +227,106 @@ def _strip_prefix(q: Column) -> tuple[Column, Column]:
     return hit.isNotNull(), rest
 
 
-def match_dimension_values(turns: DataFrame, lines: DataFrame, columns: list[str],
-                           max_values: int = 10000) -> DataFrame:
-    """Category or region value a question or follow-up means, with that slice's totals."""
-    values = (lines.select(F.explode(F.array(
+def _dimension_values(lines: DataFrame) -> DataFrame:
+    """Distinct lower-cased category and region values: (dimension, v, o) with o the dimension order."""
+    return (lines.select(F.explode(F.array(
         F.struct(F.lit("category").alias("dimension"), F.lower("category").alias("v"), F.lit(0).alias("o")),
         F.struct(F.lit("region").alias("dimension"), F.lower("region").alias("v"), F.lit(1).alias("o")))).alias("x"))
-        .select("x.*").where(F.col("v").isNotNull()).distinct())
-    vals = values.orderBy("o", "v").limit(max_values + 1).collect()
-    if len(vals) > max_values:
-        raise ValueError(f"more than {max_values} category and region values; too many to match against")
-    cats = [r["v"] for r in vals if r["dimension"] == "category"]
-    regs = [r["v"] for r in vals if r["dimension"] == "region"]
+        .select("x.*").where(F.col("v").isNotNull() & (F.length("v") > 0)).distinct())
+
 
+def _question_frame(turns: DataFrame, columns: list[str]) -> DataFrame:
+    """User turns with follow-up flag, follow-up text f, question text q and the measure meant."""
     w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     dedup = turns.dropDuplicates(["conv_id", "turn"])
     prev_answer = F.last(F.when(F.col("role") == "assistant", F.col("text")), ignorenulls=True).over(w)
-    all_turns = dedup.withColumn("_prev", prev_answer)
     q = F.trim(F.lower("text"))
     prefixed, rest = _strip_prefix(q)
     n_words = F.size(F.filter(F.split(q, r"\s+"), lambda x: x != ""))
     opens_new = F.exists(F.array(*[F.lit(o) for o in NEW_QUESTION_OPENINGS]), lambda o: q.startswith(o))
     follow = prefixed | ((n_words <= 4) & ~opens_new)
     f = F.regexp_replace(F.trim(F.coalesce(rest, q)), r"\?+$", "")
+    connector = (F.instr(q, " for ") > 0) | (F.instr(q, " in ") > 0) | (F.instr(q, " of ") > 0)
     tags = tag_columns(F.col("text"), columns)
+    measure = (F.when(follow, F.when(F.lower(F.coalesce("_prev", F.lit(""))).contains("profit"), "profit")
+                      .otherwise("sales"))
+               .when(connector, F.when(tags["metric"] == "Profit", "profit").otherwise("sales")))
+    return (dedup.withColumn("_prev", prev_answer).where(F.col("role") == "user")
+            .select("conv_id", "turn", q.alias("q"), f.alias("f"), follow.alias("follow_up"),
+                    connector.alias("connector"), measure.alias("measure")))
+
+
+def _matches_inline(qs: DataFrame, values: list) -> DataFrame:
+    """Matching against a small value list embedded in the plan (size checked by the caller)."""
+    cats = sorted(v for d, v in values if d == "category")
+    regs = sorted(v for d, v in values if d == "region")
 
     def pick(options: list[str], cond):
-        arr = F.array(*[F.lit(v) for v in sorted(options)]) if options else F.array().cast("array<string>")
+        arr = F.array(*[F.lit(v) for v in options]) if options else F.array().cast("array<string>")
         return F.try_element_at(F.filter(arr, cond), F.lit(1))
+    f, q = F.col("f"), F.col("q")
     follow_cat = pick(cats, lambda v: (F.instr(v, f) > 0) | (F.instr(f, v) > 0))
     follow_reg = pick(regs, lambda v: (F.instr(v, f) > 0) | (F.instr(f, v) > 0))
     in_q_cat = pick(cats, lambda v: F.instr(q, v) > 0)
     in_q_reg = pick(regs, lambda v: F.instr(q, v) > 0)
-    connector = (F.instr(q, " for ") > 0) | (F.instr(q, " in ") > 0) | (F.instr(q, " of ") > 0)
+    follow, connector = F.col("follow_up"), F.col("connector")
     matched = F.when(follow, F.coalesce(follow_cat, follow_reg)).when(connector, F.coalesce(in_q_cat, in_q_reg))
     dimension = (F.when(follow, F.when(follow_cat.isNotNull(), "category").when(follow_reg.isNotNull(), "region"))
                  .when(connector, F.when(in_q_cat.isNotNull(), "category").when(in_q_reg.isNotNull(), "region")))
-    measure = (F.when(follow, F.when(F.lower(F.coalesce("_prev", F.lit(""))).contains("profit"), "profit")
-                      .otherwise("sales"))
-               .when(connector, F.when(tags["metric"] == "Profit", "profit").otherwise("sales")))
-    qs = (all_turns.where(F.col("role") == "user")
-          .select("conv_id", "turn", follow.alias("follow_up"), dimension.alias("dimension"),
-                  matched.alias("matched"), measure.alias("measure")))
+    return qs.select("conv_id", "turn", "follow_up", dimension.alias("dimension"), matched.alias("matched"),
+                     "measure")
+
+
+def _substrings(text: str, lengths: str) -> Column:
+    """Every substring of ``text`` whose length is in the array column ``lengths``."""
+    return F.flatten(F.transform(F.col(lengths), lambda n: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(F.col(text)) - n + 1, F.lit(0))),
+        lambda p: F.substring(F.col(text), p, n))))
+
+
+def _matches_by_join(qs: DataFrame, values: DataFrame) -> DataFrame:
+    """Matching by equi-joins on substrings, for value lists too large to embed in the plan.
+
+    "v inside the text" joins the text's substrings of each value length to the values;
+    "follow-up text inside v" joins the follow-up text to the values' substrings. Both are
+    exact, and the work grows with text and value lengths, never with all pairs.
+    """
+    # Distinct value lengths: bounded by the longest value, so collecting them is cheap.
+    lens = [r[0] for r in values.select(F.length("v")).distinct().collect()]
+    arr = F.array(*[F.lit(n) for n in sorted(lens)]) if lens else F.array().cast("array<int>")
+    base = qs.select("conv_id", "turn", "q", "f", "follow_up", "connector").withColumn("_lens", arr)
+    in_q = (base.where(~F.col("follow_up") & F.col("connector"))
+            .select("conv_id", "turn", F.explode(F.array_distinct(_substrings("q", "_lens"))).alias("v")))
+    in_f = (base.where(F.col("follow_up"))
+            .select("conv_id", "turn", F.explode(F.array_distinct(_substrings("f", "_lens"))).alias("v")))
+    value_parts = values.select("dimension", "o", "v", F.explode(F.array_distinct(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.length("v")), lambda n: F.transform(
+            F.sequence(F.lit(1), F.length("v") - n + 1), lambda p: F.substring("v", p, n)))))).alias("part"))
+    f_in_v = (base.where(F.col("follow_up") & (F.length("f") > 0)).select("conv_id", "turn", F.col("f").alias("part"))
+              .join(value_parts, "part").select("conv_id", "turn", "dimension", "o", "v"))
+    hits = (in_q.unionByName(in_f).join(values, "v").select("conv_id", "turn", "dimension", "o", "v")
+            .unionByName(f_in_v))
+    best = hits.groupBy("conv_id", "turn").agg(F.min(F.struct("o", "v", "dimension")).alias("b"))
+    return (qs.join(best, ["conv_id", "turn"], "left")
+            .select("conv_id", "turn", "follow_up",
+                    F.when(F.col("follow_up") | F.col("connector"), F.col("b.dimension")).alias("dimension"),
+                    F.when(F.col("follow_up") | F.col("connector"), F.col("b.v")).alias("matched"), "measure"))
+
+
+def match_dimension_values(turns: DataFrame, lines: DataFrame, columns: list[str],
+                           inline_limit: int = 1000) -> DataFrame:
+    """Category or region value a question or follow-up means, with that slice's totals.
+
+    Up to ``inline_limit`` distinct values are matched inside one expression (the list is
+    collected and size-checked); larger value sets are matched with substring equi-joins.
+    """
+    values = _dimension_values(lines)
+    qs = _question_frame(turns, columns)
+    small = values.limit(inline_limit + 1).collect()
+    if len(small) <= inline_limit:
+        matched = _matches_inline(qs, [(r["dimension"], r["v"]) for r in small])
+    else:
+        matched = _matches_by_join(qs, values)
     sums = (lines.select(F.explode(F.array(
         F.struct(F.lit("category").alias("dimension"), F.lower("category").alias("matched")),
         F.struct(F.lit("region").alias("dimension"), F.lower("region").alias("matched")))).alias("x"),
@@ -277,7 +335,7 @@ def match_dimension_values(turns: DataFrame, lines: DataFrame, columns: list[str
         .agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("ts"), F.avg("sales").alias("ms"),
              F.coalesce(F.sum("profit"), F.lit(0.0)).alias("tp"), F.avg("profit").alias("mp"),
              F.count(F.lit(1)).alias("n_rows")))
-    j = qs.join(sums, ["dimension", "matched"], "left")
+    j = matched.join(sums, ["dimension", "matched"], "left")
     return j.select("conv_id", "turn", "follow_up", "dimension", "matched", "measure",
                     F.when(F.col("measure") == "profit", F.col("tp")).otherwise(F.col("ts")).alias("total"),
                     F.when(F.col("measure") == "profit", F.col("mp")).otherwise(F.col("ms")).alias("mean"),

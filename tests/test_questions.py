@@ -87,3 +87,10 @@ def test_follow_up_values(turns, lines):
     assert (direct.follow_up, direct.dimension, direct.matched, direct.measure) == (False, "category", "technology",
                                                                                    "sales")
     assert (direct.total, direct.n_rows) == (30.0, 2)
+
+
+def test_join_matching_equals_inline(turns, lines):
+    inline = {(r.conv_id, r.turn): tuple(r) for r in questions.match_dimension_values(turns, lines, COLUMNS).collect()}
+    joined = {(r.conv_id, r.turn): tuple(r) for r in
+              questions.match_dimension_values(turns, lines, COLUMNS, inline_limit=0).collect()}
+    assert joined == inline
