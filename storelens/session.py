@@ -7,9 +7,7 @@ passes an explicit output folder.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.storelens.outputDir"
 
@@ -57,12 +55,3 @@ def output_root(spark: SparkSession) -> str:
 
 def job_output_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder (survives executor loss)."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_dir(spark)}/storelens-{uuid.uuid4().hex}")
-    return df.checkpoint(eager=True)
