@@ -40,6 +40,55 @@ WITH g AS (
 SELECT region, sales, profit, CASE WHEN sales > 0 THEN profit / sales * 100.0 ELSE 0.0 END AS margin_pct FROM g
 """
 
+# Reference SQL for category_performance (rounded figures, shares of the rounded totals).
+CATEGORY_PERFORMANCE_SQL = """
+WITH l AS (SELECT category, CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s,
+                  CAST(CASE WHEN isnan(profit) THEN NULL ELSE profit END AS DECIMAL(24,6)) AS p, quantity
+           FROM order_lines WHERE category IS NOT NULL),
+g AS (SELECT category, round_even(coalesce(CAST(sum(s) AS DOUBLE), 0), 2) AS total_sales,
+             round_even(CAST(sum(s) AS DOUBLE) / count(s), 2) AS avg_sale, count(s) AS n_sales,
+             round_even(coalesce(CAST(sum(p) AS DOUBLE), 0), 2) AS total_profit,
+             round_even(CAST(sum(p) AS DOUBLE) / count(p), 2) AS avg_profit,
+             CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity
+      FROM l GROUP BY category)
+SELECT category, total_sales, avg_sale, n_sales,
+       coalesce(round_even(total_sales * 100.0 / nullif(sum(total_sales) OVER (), 0), 2), 0.0) AS share_pct,
+       total_profit, avg_profit, round_even(total_profit * 100.0 / nullif(total_sales, 0), 2) AS margin_pct,
+       total_quantity
+FROM g
+"""
+
+# Reference SQL for ship_mode_performance.
+SHIP_MODE_PERFORMANCE_SQL = """
+WITH l AS (SELECT ship_mode, date_diff('day', CAST(try_strptime(order_date, '%d/%m/%Y') AS DATE),
+                                      CAST(try_strptime(ship_date, '%d/%m/%Y') AS DATE)) AS d
+           FROM order_lines WHERE ship_mode IS NOT NULL),
+g AS (SELECT ship_mode, count(*) AS n_rows, CAST(sum(d) AS DOUBLE) / count(d) AS avg_d FROM l GROUP BY ship_mode)
+SELECT ship_mode, n_rows, round_even(n_rows * 100.0 / sum(n_rows) OVER (), 1) AS share_pct,
+       round_even(avg_d, 1) AS avg_delay_days
+FROM g
+"""
+
+# Reference SQL for discount_brackets (right-closed brackets, all seven always present).
+DISCOUNT_BRACKETS_SQL = """
+WITH b(ordinal, bracket, lo, hi) AS (VALUES (1, 'No Discount', -0.01::DOUBLE, 0.0::DOUBLE),
+       (2, '0-10%', 0.0::DOUBLE, 0.1::DOUBLE), (3, '10-20%', 0.1::DOUBLE, 0.2::DOUBLE),
+       (4, '20-30%', 0.2::DOUBLE, 0.3::DOUBLE), (5, '30-40%', 0.3::DOUBLE, 0.4::DOUBLE),
+       (6, '40-50%', 0.4::DOUBLE, 0.5::DOUBLE), (7, '50%+', 0.5::DOUBLE, 1.0::DOUBLE)),
+l AS (SELECT CASE WHEN isnan(discount) THEN NULL ELSE discount END AS d,
+             CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s,
+             CAST(CASE WHEN isnan(profit) THEN NULL ELSE profit END AS DECIMAL(24,6)) AS p FROM order_lines),
+g AS (SELECT b.ordinal, b.bracket, count(l.s) AS n_sales,
+             round_even(coalesce(CAST(sum(l.s) AS DOUBLE), 0), 2) AS total_sales,
+             round_even(CAST(sum(l.s) AS DOUBLE) / count(l.s), 2) AS avg_sales,
+             round_even(coalesce(CAST(sum(l.p) AS DOUBLE), 0), 2) AS total_profit,
+             round_even(CAST(sum(l.p) AS DOUBLE) / count(l.p), 2) AS avg_profit
+      FROM b LEFT JOIN l ON l.d > b.lo AND l.d <= b.hi GROUP BY b.ordinal, b.bracket)
+SELECT CAST(ordinal AS INTEGER) AS ordinal, bracket, n_sales, total_sales, avg_sales, total_profit, avg_profit,
+       coalesce(round_even(total_profit * 100.0 / nullif(total_sales, 0), 1), 0.0) AS margin_pct
+FROM g
+"""
+
 # Reference SQL for segment_performance.
 SEGMENT_PERFORMANCE_SQL = """
 WITH l AS (SELECT segment, order_id, customer_id,

@@ -21,6 +21,22 @@ WHERE category = 'Technology' AND region = 'West'
   AND (CASE WHEN isnan(profit) THEN NULL ELSE profit END) > 0
 """
 
+# Reference SQL for calendar_columns.
+CALENDAR_COLUMNS_SQL = """
+WITH d AS (SELECT row_id, CAST(try_strptime(order_date, '%d/%m/%Y') AS DATE) AS order_dt, category, region
+           FROM order_lines)
+SELECT row_id, order_dt, CAST(year(order_dt) AS INTEGER) AS year, CAST(month(order_dt) AS INTEGER) AS month,
+       strftime(order_dt, '%Y-%m') AS period, coalesce(category, 'Unknown') AS category,
+       coalesce(region, 'Unknown') AS region
+FROM d
+"""
+
+# Reference SQL for the loose chat filter (region 'west' ignoring case, order year 2024).
+FILTER_LOOSE_SQL = """
+SELECT row_id, order_id, region, order_date, sales, profit FROM order_lines
+WHERE lower(region) = 'west' AND year(try_strptime(order_date, '%d/%m/%Y')) = 2024
+"""
+
 
 def role_date(df: DataFrame, roles: Roles):
     """The date role as a DATE column (text dates parsed day-first)."""

@@ -67,6 +67,44 @@ SELECT dimension, value_lower, coalesce(CAST(sum(s) AS DOUBLE), 0) AS total_sale
 FROM l GROUP BY dimension, value_lower
 """
 
+# Reference SQL for the seven dashboard KPI cards.
+KPI_CARDS_SQL = """
+WITH l AS (SELECT order_id, CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s,
+                  CAST(CASE WHEN isnan(profit) THEN NULL ELSE profit END AS DECIMAL(24,6)) AS p,
+                  CAST(CASE WHEN isnan(discount) THEN NULL ELSE discount END AS DECIMAL(24,6)) AS d,
+                  date_diff('day', CAST(try_strptime(order_date, '%d/%m/%Y') AS DATE),
+                            CAST(try_strptime(ship_date, '%d/%m/%Y') AS DATE)) AS delay
+           FROM order_lines),
+a AS (SELECT coalesce(CAST(sum(s) AS DOUBLE), 0) AS ts, CAST(count(*) AS DOUBLE) AS rec,
+             coalesce(CAST(sum(p) AS DOUBLE), 0) AS tp, CAST(sum(d) AS DOUBLE) / count(d) * 100.0 AS disc,
+             CAST(sum(delay) AS DOUBLE) / count(delay) AS dl, CAST(count(DISTINCT order_id) AS DOUBLE) AS ords
+      FROM l)
+SELECT 1 AS position, 'total_sales' AS card, ts AS value FROM a
+UNION ALL SELECT 2, 'records', rec FROM a
+UNION ALL SELECT 3, 'total_profit', tp FROM a
+UNION ALL SELECT 4, 'profit_margin_pct', coalesce(tp * 100.0 / nullif(ts, 0), 0.0) FROM a
+UNION ALL SELECT 5, 'avg_discount_pct', disc FROM a
+UNION ALL SELECT 6, 'avg_delay_days', dl FROM a
+UNION ALL SELECT 7, 'orders', ords FROM a
+"""
+
+# Reference SQL for scalar_aggregate.
+SCALAR_AGGREGATE_SQL = """
+WITH l AS (SELECT CASE WHEN isnan(sales) THEN NULL ELSE sales END AS sales, quantity,
+                  CASE WHEN isnan(discount) THEN NULL ELSE discount END AS discount,
+                  CASE WHEN isnan(profit) THEN NULL ELSE profit END AS profit FROM order_lines),
+u AS (SELECT 'sales' AS column_name, sales AS v FROM l UNION ALL SELECT 'quantity', CAST(quantity AS DOUBLE) FROM l
+      UNION ALL SELECT 'discount', discount FROM l UNION ALL SELECT 'profit', profit FROM l),
+g AS (SELECT column_name, coalesce(CAST(sum(CAST(v AS DECIMAL(24,6))) AS DOUBLE), 0) AS s,
+             CAST(sum(CAST(v AS DECIMAL(24,6))) AS DOUBLE) / count(v) AS a, min(v) AS mn, max(v) AS mx,
+             CAST(count(v) AS DOUBLE) AS c
+      FROM u GROUP BY column_name)
+SELECT column_name, 'sum' AS op, s AS value FROM g UNION ALL SELECT column_name, 'average', a FROM g
+UNION ALL SELECT column_name, 'min', mn FROM g UNION ALL SELECT column_name, 'max', mx FROM g
+UNION ALL SELECT column_name, 'count', c FROM g
+UNION ALL SELECT NULL, 'rows', CAST(count(*) AS DOUBLE) FROM order_lines
+"""
+
 
 def delay_days(lines: DataFrame) -> Column:
     return whole_days(day_first_date("order_date"), day_first_date("ship_date"))

@@ -16,6 +16,49 @@ from storelens.operators.kpis import dimension_long
 # Dimensions reported by top_groups and how many groups each keeps.
 TOP_GROUP_SIZES = {"category": 5, "region": 5, "sub_category": 10}
 
+# Reference SQL for top_groups.
+TOP_GROUPS_SQL = """
+WITH u AS (SELECT 'category' AS dimension, category AS label, sales FROM order_lines
+           UNION ALL SELECT 'region', region, sales FROM order_lines
+           UNION ALL SELECT 'sub_category', sub_category, sales FROM order_lines),
+g AS (SELECT dimension, label,
+             coalesce(CAST(sum(CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6))) AS DOUBLE), 0)
+               AS value
+      FROM u WHERE label IS NOT NULL GROUP BY dimension, label),
+r AS (SELECT *, CASE WHEN dimension = 'sub_category' THEN 10 ELSE 5 END AS n,
+             row_number() OVER (PARTITION BY dimension ORDER BY value DESC, label) AS tr,
+             row_number() OVER (PARTITION BY dimension ORDER BY value ASC, label) AS br FROM g)
+SELECT dimension, 'top' AS direction, CAST(tr AS INTEGER) AS rank, label, value FROM r WHERE tr <= n
+UNION ALL
+SELECT dimension, 'bottom', CAST(br AS INTEGER), label, value FROM r WHERE br <= n
+"""
+
+# Reference SQL for geo_leaderboards.
+GEO_LEADERBOARDS_SQL = """
+WITH u AS (SELECT 'state' AS level, state AS name, sales FROM order_lines
+           UNION ALL SELECT 'city', city, sales FROM order_lines),
+g AS (SELECT level, name,
+             coalesce(CAST(sum(CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6))) AS DOUBLE), 0)
+               AS sales
+      FROM u WHERE name IS NOT NULL GROUP BY level, name),
+r AS (SELECT *, row_number() OVER (PARTITION BY level ORDER BY sales DESC, name) AS rank FROM g)
+SELECT level, CAST(rank AS INTEGER) AS rank, name, sales FROM r WHERE rank <= 10
+"""
+
+# Reference SQL for ranked_items.
+RANKED_ITEMS_SQL = """
+WITH g AS (SELECT product_name AS item,
+                  coalesce(CAST(sum(CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6))) AS DOUBLE), 0)
+                    AS s,
+                  coalesce(CAST(sum(CAST(CASE WHEN isnan(profit) THEN NULL ELSE profit END AS DECIMAL(24,6))) AS DOUBLE), 0)
+                    AS p
+           FROM order_lines WHERE product_name IS NOT NULL GROUP BY product_name),
+t AS (SELECT *, row_number() OVER (ORDER BY s DESC, item) AS rank FROM g QUALIFY rank <= 16)
+SELECT CAST(rank AS INTEGER) AS rank, item, round_even(s, 2) AS sales, round_even(p, 2) AS profit,
+       coalesce(round_even(s * 100.0 / nullif(sum(s) OVER (), 0), 1), 0.0) AS sales_share_pct
+FROM t
+"""
+
 
 def _numbered(df: DataFrame, order: list[Column], n: int, rank_name: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order``, with a 1-based rank."""

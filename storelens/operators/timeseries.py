@@ -49,6 +49,37 @@ SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, sales,
 FROM f
 """
 
+# Reference SQL for mean_over_time.
+MEAN_OVER_TIME_SQL = """
+WITH d AS (SELECT CAST(try_strptime(order_date, '%d/%m/%Y') AS DATE) AS order_dt,
+                  CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s FROM order_lines)
+SELECT order_dt, CAST(sum(s) AS DOUBLE) / count(s) AS mean_sales, count(*) AS n_rows
+FROM d WHERE order_dt IS NOT NULL GROUP BY order_dt
+"""
+
+# Reference SQL for mom_growth.
+MOM_GROWTH_SQL = """
+WITH d AS (SELECT CAST(date_trunc('month', try_strptime(order_date, '%d/%m/%Y')) AS DATE) AS period,
+                  CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s FROM order_lines),
+m AS (SELECT period, coalesce(CAST(sum(s) AS DOUBLE), 0) AS v FROM d WHERE period IS NOT NULL GROUP BY period),
+w AS (SELECT period, v, lag(v) OVER (ORDER BY period) AS prev FROM m)
+SELECT period, round_even(v, 2) AS sales,
+       CASE WHEN prev IS NULL THEN 0.0 WHEN prev = 0 THEN NULL ELSE round_even((v - prev) / prev, 4) END AS growth
+FROM w
+"""
+
+# Reference SQL for monthly_volume.
+MONTHLY_VOLUME_SQL = """
+WITH d AS (SELECT CAST(date_trunc('month', try_strptime(order_date, '%d/%m/%Y')) AS DATE) AS period FROM order_lines),
+m AS (SELECT period, count(*) AS n_rows FROM d WHERE period IS NOT NULL GROUP BY period)
+SELECT period, n_rows, avg(CAST(n_rows AS DOUBLE)) OVER () AS mean_rows,
+       n_rows >= avg(CAST(n_rows AS DOUBLE)) OVER () AS at_or_above_mean,
+       CASE WHEN count(*) OVER () >= 3
+            THEN avg(CAST(n_rows AS DOUBLE)) OVER (ORDER BY period ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) END
+         AS rolling3
+FROM m
+"""
+
 
 def order_dt(lines: DataFrame) -> Column:
     return day_first_date("order_date")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -56,6 +57,8 @@ def assert_rows_close(actual, expected, rel=1e-9, abs_tol=1e-9):
             if isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None:
                     assert x is None and y is None, (a, e)
+                elif math.isnan(x) or math.isnan(y):
+                    assert math.isnan(x) and math.isnan(y), (a, e)
                 else:
                     assert x == pytest.approx(y, rel=rel, abs=abs_tol), (a, e)
             else:
