@@ -56,12 +56,6 @@ def pct(num: Column, den: Column, digits: int | None = None, default=0.0) -> Col
     return F.bround(value, digits) if digits is not None else value
 
 
-def sum0(col: Column | str) -> Column:
-    """Sum of non-null values, 0 when there are none (type of the sum is kept)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(c), F.lit(0))
-
-
 def family_of(data_type: T.DataType) -> str:
     """Type family: numeric, datetime, boolean or categorical."""
     if isinstance(data_type, NUMERIC_TYPES):
@@ -85,11 +79,6 @@ def money_sum(col: Column | str) -> Column:
     return F.coalesce(F.sum(c.cast(MONEY_DECIMAL)).cast("double"), F.lit(0.0))
 
 
-def money_sum_or_null(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(MONEY_DECIMAL)).cast("double")
-
-
 def money_mean(col: Column | str) -> Column:
     """Exact sum divided by the count of non-null values; NULL when none."""
     c = F.col(col) if isinstance(col, str) else col

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storelens.functions.numeric import money_mean, numeric_columns, string_columns
 from storelens.functions.roles import dashboard_roles
 from storelens.operators.correlation import strongest_correlation, top_correlations
-from storelens.operators.profiling import missing_cells_expr, row_groups
+from storelens.operators.profiling import missing_in_row, row_groups
 
 
 def _fired(rules: list) -> F.Column:
@@ -69,7 +68,7 @@ def _table_facts(df: DataFrame) -> dict:
     stats = row_groups(df).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("dups"),
-        F.coalesce(F.sum(F.col("_n") * _missing_in_group(df)), F.lit(0)).cast("long").alias("missing")).first()
+        F.coalesce(F.sum(F.col("_n") * missing_in_row(df)), F.lit(0)).cast("long").alias("missing")).first()
     facts = {"rows": stats["rows"], "dups": stats["dups"], "missing": stats["missing"],
              "columns": len(df.columns), "nums": nums, "text": text}
     if nums:
@@ -92,11 +91,6 @@ def _table_facts(df: DataFrame) -> dict:
     return facts
 
 
-def _missing_in_group(df: DataFrame):
-    from storelens.operators.profiling import missing_in_row
-    return missing_in_row(df)
-
-
 def _peak_period(df: DataFrame, roles) -> tuple | None:
     period = F.date_format(F.trunc(F.to_date(F.col(f"`{roles.date}`")), "month"), "yyyy-MM")
     g = (df.where(period.isNotNull()).groupBy(period.alias("p"))
@@ -164,6 +158,3 @@ def statistical_highlights(df: DataFrame) -> DataFrame:
     rows = [(i + 1, r, s, v) for i, (r, s, v) in enumerate(cand)]
     return df.sparkSession.createDataFrame(rows, FINDING_SCHEMA)
 
-
-def findings_array_type() -> T.ArrayType:
-    return T.ArrayType(T.StringType())

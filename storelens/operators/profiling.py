@@ -98,12 +98,6 @@ def row_groups(df: DataFrame) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def duplicate_count(df: DataFrame) -> DataFrame:
-    """One row: n_rows and duplicate_rows (extra copies of another row)."""
-    return row_groups(df).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
-                              F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
-
-
 def missing_in_row(df: DataFrame):
     """Number of missing cells of the current row."""
     return sum((is_missing(df, c).cast("long") for c in df.columns), F.lit(0).cast("long"))

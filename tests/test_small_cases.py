@@ -105,3 +105,17 @@ def test_smoothing_and_targets(series):
 def test_ensemble(series):
     e = forecast.ensemble_forecast(series, ["series"]).orderBy("h").first()
     assert (e.forecast, e.lower, e.upper) == (161.69, 144.03, 179.35)
+
+
+def test_named_dates_and_row_margin(spark):
+    # Made-up rows: text dates in one layout, a numeric column named like time, a stored margin.
+    df = spark.createDataFrame(
+        [("2024-01-31", 3, 200.0, 50.0, "12.5%"), ("2024-02-30", 4, 0.0, 1.0, None), (None, 5, None, 2.0, "x")],
+        "invoice_date string, overtime long, sales double, profit double, margin string")
+    out = cleaning.parse_named_dates(df).collect()
+    assert [r.invoice_date for r in out] == [dt.date(2024, 1, 31), None, None]
+    assert [r.overtime for r in out] == [3, 4, 5]
+    computed = [r.m for r in df.select(cleaning.row_margin(df).alias("m")).collect()]
+    assert computed == [25.0, 0.0, 0.0]
+    given = [r.m for r in df.select(cleaning.row_margin(df, existing="margin").alias("m")).collect()]
+    assert given == [12.5, 0.0, 0.0]
