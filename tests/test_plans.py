@@ -42,3 +42,20 @@ def test_shares_sum_to_100(spark, sf01):
     shares = retail.share_of_total(spark, sf01).groupBy("dimension").agg(F.sum("share_pct").alias("s")).collect()
     for r in shares:
         assert r.s == pytest.approx(100.0, abs=0.5)
+
+
+def test_csv_export_round_trips(spark, sf01, tmp_path):
+    from storelens.plans import reports
+    from storelens.sources.tables import raw_order_lines
+
+    out = str(tmp_path / "export")
+    back = reports.export_filtered_csv(spark, sf01, "Technology", "West", 2023, "Profitable", output_dir=out)
+    stored = retail.filtered_rows(spark, sf01, "Technology", "West", 2023, "Profitable")
+    assert back.count() == stored.count() > 0
+    by_id = {r.row_id: r for r in stored.collect()}
+    for r in back.collect():
+        original = by_id[int(r.row_id)]
+        assert r.order_date == original.order_date and r.product_name == original.product_name
+        assert float(r.sales) == original.sales and float(r.profit) == original.profit
+    header = open(next(p for p in (tmp_path / "export").iterdir() if p.suffix == ".csv")).readline().strip()
+    assert header == ",".join(f'"{c}"' for c in raw_order_lines(spark, sf01).columns)
