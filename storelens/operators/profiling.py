@@ -138,21 +138,17 @@ def profile_overview(df: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
+
+    The basic statistics ride along in the quantile helper's first pass, so the whole
+    description costs two passes over the values.
+    """
     nums = numeric_columns(df)
-    aggs = []
-    for c in nums:
-        v = F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double"))
-        aggs += [F.count(v).alias(f"{c}__count"), money_mean(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
-                 F.max(v).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    basic = wide.select(F.inline(F.array(*[F.struct(
-        F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"),
-        F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"),
-        F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max")) for c in nums])))
-    q = quantile_table(df, nums, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-    return basic.join(F.broadcast(q), "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    v = F.col("value")
+    extra = {"count": F.count(v), "mean": money_mean(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
+    q = quantile_table(df, nums, [0.25, 0.5, 0.75], ["q25", "q50", "q75"], extra=extra)
+    return q.select("column_name", F.col("count").cast("long").alias("count"), "mean", "std", "min",
+                    "q25", "q50", "q75", "max")
 
 
 def top_values(df: DataFrame, n_columns: int = 10, top: int = 5) -> DataFrame:
