@@ -56,13 +56,11 @@ def any_probe_date(col: Column | str) -> Column:
 
 
 def iso_timestamp(col: Column | str) -> Column:
-    """ISO timestamp text with ``T`` or a space, with or without fractional seconds."""
+    """ISO timestamp text with ``T`` or a space, with an optional fraction of 1 to 6 digits."""
     c = _c(col)
     return F.coalesce(
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")),
+        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")),
+        F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")),
     ).cast("timestamp_ntz")
 
 

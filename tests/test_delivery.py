@@ -33,3 +33,16 @@ def test_recent_runs_keeps_newest_fifty(spark, sf01):
     assert len(kept) == min(50, busiest["count"])
     stamps = [r.executed_at for r in kept]
     assert stamps == sorted(stamps, reverse=True)
+
+
+def test_iso_timestamps(spark):
+    from storelens.functions.dates import iso_timestamp
+
+    # Made-up log times in the layouts the delivery log uses, and broken ones.
+    texts = ["2024-03-05T10:11:12.123456", "2024-03-05 10:11:12", "2024-03-05T10:11:12.5",
+             "2024-03-05T10:11:12", "2024-02-30 10:00:00", "soon", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(iso_timestamp("t").alias("ts")).collect()
+    import datetime as dt
+    assert [r.ts for r in rows] == [dt.datetime(2024, 3, 5, 10, 11, 12, 123456), dt.datetime(2024, 3, 5, 10, 11, 12),
+                                    dt.datetime(2024, 3, 5, 10, 11, 12, 500000), dt.datetime(2024, 3, 5, 10, 11, 12),
+                                    None, None, None]
