@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.numeric import money_mean, numeric_columns, string_columns
+from storelens.functions.numeric import money_mean, money_sum, numeric_columns, string_columns
 from storelens.functions.roles import dashboard_roles
+from storelens.operators.filters import role_date
 from storelens.operators.correlation import strongest_correlation, top_correlations
 from storelens.operators.profiling import missing_in_row, row_groups
 
@@ -86,15 +87,15 @@ def _table_facts(df: DataFrame) -> dict:
         mode = nn.agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("v").alias("v"))).alias("m")).first()["m"]
         facts["mode_nonnull"] = (mode["v"], -mode["k"]) if mode else None
     roles = dashboard_roles(df)
-    facts["date_and_measure"] = bool(roles.date and not roles.date_is_text and roles.measure)
+    facts["date_and_measure"] = bool(roles.date and roles.measure)
     facts["roles"] = roles
     return facts
 
 
 def _peak_period(df: DataFrame, roles) -> tuple | None:
-    period = F.date_format(F.trunc(F.to_date(F.col(f"`{roles.date}`")), "month"), "yyyy-MM")
+    period = F.date_format(F.trunc(role_date(df, roles), "month"), "yyyy-MM")
     g = (df.where(period.isNotNull()).groupBy(period.alias("p"))
-         .agg(F.coalesce(F.sum(F.col(f"`{roles.measure}`")), F.lit(0)).cast("double").alias("v")))
+         .agg(money_sum(F.col(f"`{roles.measure}`")).alias("v")))
     best = g.agg(F.min(F.struct((-F.col("v")).alias("k"), F.col("p").alias("p"))).alias("m")).first()["m"]
     return (best["p"], -best["k"]) if best else None
 
