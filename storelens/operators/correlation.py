@@ -15,18 +15,15 @@ from pyspark.sql import functions as F
 from storelens.functions.numeric import numeric_columns
 
 
-def _pair_stats(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(col_a, col_b, r, n) for every unordered pair, diagonal included."""
+def _pair_aggregates(cols: list[str]) -> tuple[list, list]:
+    """Co-moment aggregates for every unordered pair (diagonal included) and the structs that read them."""
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    aggs = []
+    aggs, rows = [], []
     for i, j in pairs:
         a, b = F.col(f"`{cols[i]}`").cast("double"), F.col(f"`{cols[j]}`").cast("double")
         # regr_* take (y, x) and skip rows where either side is NULL.
         aggs += [F.regr_count(b, a).alias(f"n_{i}_{j}"), F.regr_sxx(b, a).alias(f"xx_{i}_{j}"),
                  F.regr_syy(b, a).alias(f"yy_{i}_{j}"), F.regr_sxy(b, a).alias(f"xy_{i}_{j}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, j in pairs:
         n, xx, yy, xy = (F.col(f"n_{i}_{j}"), F.col(f"xx_{i}_{j}"), F.col(f"yy_{i}_{j}"),
                          F.col(f"xy_{i}_{j}"))
         ok = (n >= 2) & (xx > 0) & (yy > 0)
@@ -35,7 +32,48 @@ def _pair_stats(df: DataFrame, cols: list[str]) -> DataFrame:
         rows.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
                              F.lit(i).alias("pos_a"), F.lit(j).alias("pos_b"),
                              r.alias("r"), n.cast("long").alias("n")))
-    return wide.select(F.inline(F.array(*rows)))
+    return aggs, rows
+
+
+def _pair_stats(df: DataFrame, cols: list[str], extra: dict | None = None):
+    """Without ``extra``: a DataFrame of (col_a, col_b, pos_a, pos_b, r, n), diagonal included.
+    With ``extra``: one collected row holding the ``pairs`` array and the extra aggregates."""
+    aggs, rows = _pair_aggregates(cols)
+    if extra is None:
+        return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    wide = df.agg(*aggs, *[a.alias(k) for k, a in extra.items()])
+    return wide.select(F.array(*rows).alias("pairs"), *extra.keys()).first()
+
+
+def pair_summary(df: DataFrame, extra: dict | None = None) -> tuple[list[dict], dict]:
+    """Off-diagonal pairs (col_a, col_b, pos_a, pos_b, r, n) and extra aggregates, from one pass.
+
+    The pair list is bounded by the square of the number of numeric columns, so it is
+    returned as plain rows for callers that rank or pick from it.
+    """
+    extra = extra or {}
+    cols = numeric_columns(df)
+    if len(cols) < 2:
+        row = df.agg(*[a.alias(k) for k, a in extra.items()]).first() if extra else None
+        return [], ({k: row[k] for k in extra} if row else {})
+    stats = _pair_stats(df, cols, extra)
+    pairs = [p.asDict() for p in stats["pairs"] if p["pos_a"] < p["pos_b"]]
+    return pairs, {k: stats[k] for k in extra}
+
+
+def strongest_pair(pairs: list[dict]) -> dict | None:
+    """The pair with the largest absolute r above 0, ties to the earlier columns."""
+    usable = [p for p in pairs if p["r"] is not None and abs(p["r"]) > 0]
+    return min(usable, key=lambda p: (-abs(p["r"]), p["pos_a"], p["pos_b"])) if usable else None
+
+
+def first_top_pair(pairs: list[dict], threshold: float = 0.3) -> dict | None:
+    """The first pair of top_correlations (absolute r above the threshold), r rounded to 3 places."""
+    usable = [p for p in pairs if p["r"] is not None and abs(p["r"]) > threshold]
+    if not usable:
+        return None
+    best = min(usable, key=lambda p: (-abs(p["r"]), p["pos_a"], p["pos_b"]))
+    return {**best, "r": round(best["r"], 3)}
 
 
 def correlation_matrix(df: DataFrame, max_columns: int = 8) -> DataFrame:

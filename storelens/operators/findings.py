@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from storelens.functions.numeric import money_mean, money_sum, numeric_columns, string_columns
 from storelens.functions.roles import dashboard_roles
 from storelens.operators.filters import role_date
-from storelens.operators.correlation import strongest_correlation, top_correlations
+from storelens.operators.correlation import first_top_pair, pair_summary, strongest_pair
 from storelens.operators.profiling import missing_in_row, row_groups
 
 
@@ -63,7 +63,9 @@ def kpi_recommendations(kpis: DataFrame, keys: list[str] = ["category"]) -> Data
 
 
 def _table_facts(df: DataFrame) -> dict:
-    """Whole-table summaries shared by the generic findings (one aggregate each)."""
+    """Whole-table summaries shared by the generic findings, from three aggregates:
+    distinct-row groups (rows, copies, missing cells), column pairs with the first
+    numeric mean, and value counts of the first text column."""
     nums = numeric_columns(df)
     text = string_columns(df)
     stats = row_groups(df).agg(
@@ -72,20 +74,27 @@ def _table_facts(df: DataFrame) -> dict:
         F.coalesce(F.sum(F.col("_n") * missing_in_row(df)), F.lit(0)).cast("long").alias("missing")).first()
     facts = {"rows": stats["rows"], "dups": stats["dups"], "missing": stats["missing"],
              "columns": len(df.columns), "nums": nums, "text": text}
-    if nums:
-        facts["mean_first"] = df.agg(money_mean(F.col(f"`{nums[0]}`")).alias("m")).first()["m"]
-    pair = strongest_correlation(df).first()
-    facts["strongest"] = pair.asDict() if pair else None
-    top = top_correlations(df).where(F.col("rank") == 1).first()
-    facts["top_pair"] = top.asDict() if top else None
+    extra = {"mean_first": money_mean(F.col(f"`{nums[0]}`"))} if nums else {}
+    pairs, extras = pair_summary(df, extra)
+    facts["mean_first"] = extras.get("mean_first")
+    facts["strongest"] = strongest_pair(pairs)
+    facts["top_pair"] = first_top_pair(pairs)
     if text:
         t = F.col(f"`{text[0]}`")
-        counts = df.groupBy(F.coalesce(t, F.lit("None")).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        mode = counts.agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("v").alias("v"))).alias("m")).first()["m"]
-        facts["commonest"] = (mode["v"], -mode["k"]) if mode else None
-        nn = df.where(t.isNotNull()).groupBy(t.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        mode = nn.agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("v").alias("v"))).alias("m")).first()["m"]
-        facts["mode_nonnull"] = (mode["v"], -mode["k"]) if mode else None
+        counts = df.groupBy(t.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        # Most frequent value, ties to the smallest: once over stored values, once with NULL read as 'None'.
+        m = counts.agg(
+            F.min(F.when(F.col("v").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("v").alias("v"))))
+            .alias("stored"),
+            F.min(F.when(F.col("v").isNotNull() & (F.col("v") != "None"),
+                         F.struct((-F.col("n")).alias("k"), F.col("v").alias("v")))).alias("other"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull() | (F.col("v") == "None"), F.col("n"))), F.lit(0))
+            .alias("none_n")).first()
+        facts["mode_nonnull"] = (m["stored"]["v"], -m["stored"]["k"]) if m["stored"] else None
+        candidates = ([(-m["other"]["k"], m["other"]["v"])] if m["other"] else []) + \
+            ([(m["none_n"], "None")] if m["none_n"] else [])
+        best = min(candidates, key=lambda c: (-c[0], c[1].encode("utf-8"))) if candidates else None
+        facts["commonest"] = (best[1], best[0]) if best else None
     roles = dashboard_roles(df)
     facts["date_and_measure"] = bool(roles.date and roles.measure)
     facts["roles"] = roles
@@ -114,7 +123,7 @@ def generic_insights(df: DataFrame, limit: int = 6) -> DataFrame:
         cand.append(("mean_first_numeric", f["nums"][0], float(f["mean_first"])))
     if f["strongest"]:
         s = f["strongest"]
-        cand.append(("strongest_pair", f"{s['col_a']},{s['col_b']}", float(s["abs_r"])))
+        cand.append(("strongest_pair", f"{s['col_a']},{s['col_b']}", abs(float(s["r"]))))
     if f["text"] and f.get("commonest"):
         cand.append(("commonest_value", f["commonest"][0], float(f["commonest"][1])))
     if f["dups"] > 0:
