@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numeric import money_mean, money_sum, numeric_columns, string_columns
 from storelens.functions.roles import name_tokens
-from storelens.operators.correlation import top_correlations
+from storelens.operators.correlation import first_top_pair, pair_summary
 
 # Name fragments that mark a numeric column as an amount worth summing.
 AMOUNT_FRAGMENTS = ["sales", "revenue", "profit", "amount", "total", "cost", "qty", "quantity", "volume",
@@ -24,43 +24,49 @@ CARD_SCHEMA = "position int, card string, label string, value double"
 
 
 def generic_kpis(df: DataFrame, max_cards: int = 12) -> DataFrame:
+    """Up to ``max_cards`` KPI cards chosen from the schema, from two aggregates: one for the
+    card statistics and column pairs, one for the mode of the first varied text column."""
     nums = [c for c in numeric_columns(df) if not (ID_TOKENS & set(name_tokens(c)))]
     amounts = [c for c in nums if any(f in c.lower() for f in AMOUNT_FRAGMENTS)][:3]
     others = [c for c in nums if c not in amounts][:3]
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    text = string_columns(df)
+    aggs = {"__rows": F.count(F.lit(1))}
     for i, c in enumerate(amounts):
-        aggs += [money_sum(F.col(f"`{c}`")).alias(f"s{i}"), money_mean(F.col(f"`{c}`")).alias(f"m{i}")]
+        aggs[f"s{i}"] = money_sum(F.col(f"`{c}`"))
+        aggs[f"m{i}"] = money_mean(F.col(f"`{c}`"))
     for i, c in enumerate(others):
         v = F.col(f"`{c}`").cast("double")
-        aggs += [money_mean(v).alias(f"o{i}"), (F.max(v) - F.min(v)).alias(f"r{i}")]
+        aggs[f"o{i}"] = money_mean(v)
+        aggs[f"r{i}"] = F.max(v) - F.min(v)
     lower = {c.lower(): c for c in nums}
     if "revenue" in lower and "cost" in lower:
-        aggs += [money_sum(F.col(f"`{lower['revenue']}`")).alias("rev"),
-                 money_sum(F.col(f"`{lower['cost']}`")).alias("cost")]
+        aggs["rev"] = money_sum(F.col(f"`{lower['revenue']}`"))
+        aggs["cost"] = money_sum(F.col(f"`{lower['cost']}`"))
     if "revenue" in lower and "profit" in lower:
-        aggs += [money_sum(F.col(f"`{lower['revenue']}`")).alias("rev2"),
-                 money_sum(F.col(f"`{lower['profit']}`")).alias("prof")]
-    stats = df.agg(*aggs).first().asDict()
+        aggs["rev2"] = money_sum(F.col(f"`{lower['revenue']}`"))
+        aggs["prof"] = money_sum(F.col(f"`{lower['profit']}`"))
+    for i, c in enumerate(text):
+        # More than one distinct value exactly when the smallest differs from the largest.
+        aggs[f"t{i}"] = F.min(F.col(f"`{c}`")) < F.max(F.col(f"`{c}`"))
+    pairs, stats = pair_summary(df, aggs)
     cards = [("records", None, float(stats["__rows"]))]
     for i, c in enumerate(amounts):
         cards += [("sum", c, stats[f"s{i}"]), ("mean", c, stats[f"m{i}"])]
-    if "rev" in stats and stats["rev"] and stats["rev"] > 0:
+    if stats.get("rev") and stats["rev"] > 0:
         cards.insert(1, ("gross_margin", None, (stats["rev"] - stats["cost"]) / stats["rev"]))
-    if "rev2" in stats and stats["rev2"] and stats["rev2"] > 0:
+    if stats.get("rev2") and stats["rev2"] > 0:
         cards.insert(2, ("profit_margin", None, stats["prof"] / stats["rev2"]))
     for i, c in enumerate(others):
         cards += [("mean", c, stats[f"o{i}"]), ("range", c, stats[f"r{i}"])]
-    top = top_correlations(df).where(F.col("rank") == 1).first()
+    top = first_top_pair(pairs)
     if top:
         cards.append(("top_correlation", f"{top['col_a']},{top['col_b']}", float(top["r"])))
-    for c in string_columns(df):
-        counts = df.where(F.col(f"`{c}`").isNotNull()).groupBy(F.col(f"`{c}`").alias("v")).agg(
-            F.count(F.lit(1)).alias("n"))
-        summary = counts.agg(F.count(F.lit(1)).alias("k"), F.min(F.struct(
-            (-F.col("n")).alias("neg"), F.col("v").alias("v"))).alias("m")).first()
-        if summary["k"] > 1:
-            cards.append(("mode", summary["m"]["v"], float(-summary["m"]["neg"])))
-            break
+    varied = [c for i, c in enumerate(text) if stats[f"t{i}"]]
+    if varied:
+        col = F.col(f"`{varied[0]}`")
+        counts = df.where(col.isNotNull()).groupBy(col.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        m = counts.agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("v").alias("v"))).alias("m")).first()["m"]
+        cards.append(("mode", m["v"], float(-m["neg"])))
     rows = [(i + 1, card, label, None if value is None else float(value))
             for i, (card, label, value) in enumerate(cards[:max_cards])]
     return df.sparkSession.createDataFrame(rows, CARD_SCHEMA)

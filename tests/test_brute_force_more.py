@@ -109,3 +109,21 @@ def test_impute_and_dedupe(spark, sf01, frame):
     assert preparation.drop_duplicate_rows(spark, sf01).count() == len(frame.drop_duplicates())
     dup = quality_jobs.duplicate_rows(spark, sf01)
     assert dup.count() == int(frame.duplicated(keep=False).sum())
+
+
+def test_generic_kpis(spark, sf01, frame):
+    from storelens.plans import reports
+
+    cards = [(r.card, r.label, r.value) for r in reports.generic_kpis(spark, sf01).orderBy("position").collect()]
+    f = _clean(frame)
+    assert cards[0] == ("records", None, float(len(frame)))
+    expected = []
+    for c in ("sales", "quantity", "profit"):
+        expected += [("sum", c, f[c].sum()), ("mean", c, f[c].mean())]
+    expected += [("mean", "discount", f["discount"].mean()),
+                 ("range", "discount", f["discount"].max() - f["discount"].min())]
+    for (card, label, value), (e_card, e_label, e_value) in zip(cards[1:9], expected):
+        assert (card, label) == (e_card, e_label) and value == pytest.approx(e_value)
+    counts = frame["order_id"].dropna().value_counts()
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0]
+    assert cards[-1] == ("mode", top[0], float(top[1]))
