@@ -243,14 +243,14 @@ def infer_column_types(df: DataFrame, threshold: float = 0.5) -> DataFrame:
     has_datetime = any(v == "datetime" for v in fams.values())
     text = [c for c in df.columns if isinstance(df.schema[c].dataType, T.StringType)]
     rates = {}
+    n_rows = df.count() if text else 0
     if text:
-        n_rows = df.count()
         for r in text_value_stats(df, text).collect():
             rates[r["column_name"]] = r["n_date"] / n_rows if n_rows else None
     rows = []
     for c in df.columns:
         if c in text:
-            rate = rates.get(c, 0.0 if df.count() else None)
+            rate = rates.get(c, 0.0 if n_rows else None)
             named = any(k in c.lower() for k in ("date", "time", "year", "month"))
             family = "datetime" if (not has_datetime and named and rate is not None and rate > threshold) \
                 else "categorical"
