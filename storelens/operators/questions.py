@@ -306,6 +306,13 @@ def _matches_by_join(qs: DataFrame, values: DataFrame) -> DataFrame:
               .join(value_parts, "part").select("conv_id", "turn", "dimension", "o", "v"))
     hits = (in_q.unionByName(in_f).join(values, "v").select("conv_id", "turn", "dimension", "o", "v")
             .unionByName(f_in_v))
+    # An empty follow-up text lies inside every value: it means the smallest value overall.
+    first = values.agg(F.min(F.struct("o", "v", "dimension")).alias("m")).first()["m"]
+    if first is not None:
+        empty = (base.where(F.col("follow_up") & (F.length("f") == 0))
+                 .select("conv_id", "turn", F.lit(first["dimension"]).alias("dimension"),
+                         F.lit(first["o"]).alias("o"), F.lit(first["v"]).alias("v")))
+        hits = hits.unionByName(empty)
     best = hits.groupBy("conv_id", "turn").agg(F.min(F.struct("o", "v", "dimension")).alias("b"))
     return (qs.join(best, ["conv_id", "turn"], "left")
             .select("conv_id", "turn", "follow_up",

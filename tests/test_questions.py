@@ -29,6 +29,8 @@ def turns(spark):
         (4, 1, "user", "desk lamb sales north"),
         (5, 1, "user", None),
         (6, 1, "user", "Quantities?"),
+        (6, 2, "assistant", "Total sales for the selection is 3."),
+        (6, 3, "user", "what about?"),
     ]
     return spark.createDataFrame([(c, t, r, x, AT) for c, t, r, x in rows],
                                  "conv_id long, turn long, role string, text string, sent_at timestamp_ntz")
@@ -45,7 +47,7 @@ def lines(spark):
 
 def test_tags(turns):
     got = {(r.conv_id, r.turn): r for r in questions.tag_questions(turns, COLUMNS).collect()}
-    assert len(got) == 8
+    assert len(got) == 9
     assert (got[(2, 1)].intent, got[(2, 1)].operation, got[(2, 1)].metric) == ("aggregation", "count", "records")
     assert (got[(3, 1)].operation, got[(3, 1)].metric) == ("sum", "Sales")
     assert got[(2, 3)].year == "2024" and got[(1, 3)].region == "west"
@@ -87,6 +89,8 @@ def test_follow_up_values(turns, lines):
     assert (direct.follow_up, direct.dimension, direct.matched, direct.measure) == (False, "category", "technology",
                                                                                    "sales")
     assert (direct.total, direct.n_rows) == (30.0, 2)
+    empty = got[(6, 3)]
+    assert (empty.follow_up, empty.dimension, empty.matched) == (True, "category", "furniture")
 
 
 def test_join_matching_equals_inline(turns, lines):
