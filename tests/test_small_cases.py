@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, forecast, quality
 
+# A made-up table with one copy, missing cells, an outlier and text issues.
 QUALITY_ROWS = [
     (10.0, "1", "Yes", "US", "2024-01-01"),
     (11.0, "2", "yes", "US", "2024-01-02"),
