@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from storelens.functions.aliases import conform_names
 from storelens.functions.roles import dashboard_roles
-from storelens.operators import breakdowns, catalog, correlation, filters, findings, quality, rankings
+from storelens.operators import breakdowns, catalog, correlation, filters, findings, profiling, quality, rankings
 from storelens.operators import reporting, timeseries
 from storelens.operators.breakdowns import category_performance
 from storelens.plans.forecasting import KEY, sales_series
@@ -161,3 +161,17 @@ def scheduled_report_tables(spark: SparkSession, tables_dir: str, output_dir: st
                           T.StructField("duration_ms", T.LongType())]))
         log.coalesce(1).write.mode("overwrite").parquet(f"{root}/delivery_log/run={run}")
     return spark.createDataFrame(counts, "table_name string, n_rows long")
+
+
+def export_quality_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the column profile and the missing-value report as quoted CSV files with headers.
+
+    Returns the missing-value report read back from its CSV, typed as written.
+    """
+    out = output_dir or job_output_dir(spark, "quality_csv")
+    lines = raw_order_lines(spark, tables_dir)
+    for name, table in (("profile", profiling.profile_columns(lines)), ("missing", quality.missing_report(lines))):
+        (table.coalesce(1).write.mode("overwrite").option("header", True).option("quoteAll", True)
+         .option("escape", '"').csv(f"{out}/{name}"))
+    schema = "column_name string, missing_count long, missing_pct double, severity string"
+    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(f"{out}/missing")

@@ -59,3 +59,14 @@ def test_csv_export_round_trips(spark, sf01, tmp_path):
         assert float(r.sales) == original.sales and float(r.profit) == original.profit
     header = open(next(p for p in (tmp_path / "export").iterdir() if p.suffix == ".csv")).readline().strip()
     assert header == ",".join(f'"{c}"' for c in raw_order_lines(spark, sf01).columns)
+
+
+def test_quality_csv_round_trip(spark, sf01, tmp_path):
+    from storelens.operators import quality
+    from storelens.plans import reports
+    from storelens.sources.tables import raw_order_lines
+
+    back = reports.export_quality_csv(spark, sf01, output_dir=str(tmp_path / "q"))
+    direct = quality.missing_report(raw_order_lines(spark, sf01))
+    assert_rows_close(rows_of(back), rows_of(direct))
+    assert (tmp_path / "q" / "profile").exists()
