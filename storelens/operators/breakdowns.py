@@ -158,6 +158,25 @@ def region_performance(lines: DataFrame) -> DataFrame:
 # Margin bands: (dimension, good above, fair above); otherwise poor.
 MARGIN_BANDS = {"category": (10.0, 0.0), "region": (12.0, 8.0)}
 
+# Reference SQL for margin_by_group.
+MARGIN_BY_GROUP_SQL = """
+WITH u AS (SELECT 'category' AS dimension, category AS label, sales, profit FROM order_lines
+           UNION ALL SELECT 'region', region, sales, profit FROM order_lines),
+g AS (SELECT dimension, label,
+             coalesce(CAST(sum(CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6))) AS DOUBLE), 0) AS s,
+             coalesce(CAST(sum(CAST(CASE WHEN isnan(profit) THEN NULL ELSE profit END AS DECIMAL(24,6))) AS DOUBLE), 0) AS p
+      FROM u WHERE label IS NOT NULL GROUP BY dimension, label),
+m AS (SELECT dimension, label, round_even(p * 100.0 / nullif(s, 0), 1) AS margin_pct FROM g)
+SELECT dimension, label, margin_pct,
+       CASE WHEN margin_pct IS NULL THEN 'poor'
+            WHEN dimension = 'category' AND margin_pct > 10 THEN 'good'
+            WHEN dimension = 'category' AND margin_pct > 0 THEN 'fair'
+            WHEN dimension = 'region' AND margin_pct > 12 THEN 'good'
+            WHEN dimension = 'region' AND margin_pct > 8 THEN 'fair' ELSE 'poor' END AS band,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY margin_pct DESC NULLS LAST, label) AS INTEGER) AS rank
+FROM m
+"""
+
 
 def margin_by_group(lines: DataFrame) -> DataFrame:
     long = dimension_long(lines, {"category": F.col("category"), "region": F.col("region")},

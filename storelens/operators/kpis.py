@@ -88,6 +88,21 @@ UNION ALL SELECT 6, 'avg_delay_days', dl FROM a
 UNION ALL SELECT 7, 'orders', ords FROM a
 """
 
+# Reference SQL for leaders.
+LEADERS_SQL = """
+WITH l AS (SELECT category, region, strftime(try_strptime(order_date, '%d/%m/%Y'), '%Y-%m') AS month,
+                  CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s,
+                  CAST(CASE WHEN isnan(profit) THEN NULL ELSE profit END AS DECIMAL(24,6)) AS p FROM order_lines),
+u AS (SELECT 'category' AS dim, category AS label, s, p FROM l UNION ALL SELECT 'region', region, s, p FROM l
+      UNION ALL SELECT 'month', month, s, p FROM l),
+g AS (SELECT dim, label, coalesce(CAST(sum(s) AS DOUBLE), 0) AS sales, coalesce(CAST(sum(p) AS DOUBLE), 0) AS profit
+      FROM u WHERE label IS NOT NULL GROUP BY dim, label),
+k AS (SELECT dim || '_by_sales' AS leader_kind, label, sales AS value FROM g
+      UNION ALL SELECT dim || '_by_profit', label, profit FROM g WHERE dim <> 'month')
+SELECT leader_kind, label, value FROM k
+QUALIFY row_number() OVER (PARTITION BY leader_kind ORDER BY value DESC, label) = 1
+"""
+
 # Reference SQL for scalar_aggregate.
 SCALAR_AGGREGATE_SQL = """
 WITH l AS (SELECT CASE WHEN isnan(sales) THEN NULL ELSE sales END AS sales, quantity,

@@ -59,6 +59,48 @@ SELECT CAST(rank AS INTEGER) AS rank, item, round_even(s, 2) AS sales, round_eve
 FROM t
 """
 
+# Reference SQL for product_leaderboards.
+PRODUCT_LEADERBOARDS_SQL = """
+WITH g AS (SELECT product_id, product_name,
+                  coalesce(CAST(sum(CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6))) AS DOUBLE), 0) AS sales,
+                  coalesce(CAST(sum(CAST(CASE WHEN isnan(profit) THEN NULL ELSE profit END AS DECIMAL(24,6))) AS DOUBLE), 0)
+                    AS profit
+           FROM order_lines WHERE product_id IS NOT NULL GROUP BY product_id, product_name),
+b AS (SELECT 'sales' AS board, CAST(row_number() OVER (ORDER BY sales DESC, product_id, product_name NULLS FIRST)
+                                    AS INTEGER) AS rank, * FROM g
+      UNION ALL
+      SELECT 'profit', CAST(row_number() OVER (ORDER BY profit DESC, product_id, product_name NULLS FIRST) AS INTEGER),
+             * FROM g)
+SELECT board, rank, product_id, product_name, sales, profit FROM b WHERE rank <= 10
+"""
+
+# Reference SQL for loss_products.
+LOSS_PRODUCTS_SQL = """
+WITH g AS (SELECT product_id, product_name,
+                  coalesce(CAST(sum(CAST(CASE WHEN isnan(profit) THEN NULL ELSE profit END AS DECIMAL(24,6))) AS DOUBLE), 0)
+                    AS profit,
+                  coalesce(CAST(sum(CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6))) AS DOUBLE), 0) AS sales
+           FROM order_lines WHERE product_id IS NOT NULL GROUP BY product_id, product_name)
+SELECT CAST(row_number() OVER (ORDER BY profit, product_id, product_name NULLS FIRST) AS INTEGER) AS rank,
+       product_id, product_name, profit, sales
+FROM g WHERE profit < 0
+QUALIFY rank <= 10
+"""
+
+# Reference SQL for customer_leaderboards.
+CUSTOMER_LEADERBOARDS_SQL = """
+WITH g AS (SELECT customer_id, customer_name,
+                  coalesce(CAST(sum(CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6))) AS DOUBLE), 0) AS sales,
+                  count(DISTINCT order_id) AS n_orders
+           FROM order_lines WHERE customer_id IS NOT NULL GROUP BY customer_id, customer_name),
+b AS (SELECT 'sales' AS board, CAST(row_number() OVER (ORDER BY sales DESC, customer_id, customer_name NULLS FIRST)
+                                    AS INTEGER) AS rank, * FROM g
+      UNION ALL
+      SELECT 'orders', CAST(row_number() OVER (ORDER BY n_orders DESC, customer_id, customer_name NULLS FIRST) AS INTEGER),
+             * FROM g)
+SELECT board, rank, customer_id, customer_name, sales, n_orders FROM b WHERE rank <= 10
+"""
+
 
 def _numbered(df: DataFrame, order: list[Column], n: int, rank_name: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order``, with a 1-based rank."""

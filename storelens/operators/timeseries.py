@@ -80,6 +80,20 @@ SELECT period, n_rows, avg(CAST(n_rows AS DOUBLE)) OVER () AS mean_rows,
 FROM m
 """
 
+# Reference SQL for region_month_matrix.
+REGION_MONTH_MATRIX_SQL = """
+WITH r AS (SELECT DISTINCT region FROM order_lines WHERE region IS NOT NULL ORDER BY region LIMIT 8),
+d AS (SELECT region, month(try_strptime(order_date, '%d/%m/%Y')) AS m,
+             CAST(CASE WHEN isnan(sales) THEN NULL ELSE sales END AS DECIMAL(24,6)) AS s FROM order_lines),
+g AS (SELECT region, m, coalesce(CAST(sum(s) AS DOUBLE), 0) AS sales FROM d
+      WHERE m IS NOT NULL AND region IS NOT NULL GROUP BY region, m),
+f AS (SELECT r.region, CAST(x.m AS INTEGER) AS month, coalesce(g.sales, 0.0) AS sales
+      FROM r CROSS JOIN range(1, 13) x(m) LEFT JOIN g ON g.region = r.region AND g.m = x.m)
+SELECT region, month, sales,
+       CASE WHEN max(sales) OVER () = 0 THEN 0.0 ELSE sales / max(sales) OVER () END AS intensity
+FROM f
+"""
+
 
 def order_dt(lines: DataFrame) -> Column:
     return day_first_date("order_date")
