@@ -37,6 +37,32 @@ SELECT row_id, order_id, region, order_date, sales, profit FROM order_lines
 WHERE lower(region) = 'west' AND year(try_strptime(order_date, '%d/%m/%Y')) = 2024
 """
 
+# Reference SQL for filter_options.
+FILTER_OPTIONS_SQL = """
+WITH y AS (SELECT DISTINCT year(try_strptime(order_date, '%d/%m/%Y')) AS v FROM order_lines),
+c AS (SELECT DISTINCT category AS v FROM order_lines),
+r AS (SELECT DISTINCT region AS v FROM order_lines)
+SELECT 'year' AS option_kind, CAST(v AS VARCHAR) AS option_value,
+       CAST(row_number() OVER (ORDER BY v) AS INTEGER) AS sort_order FROM y WHERE v IS NOT NULL
+UNION ALL
+SELECT 'category', v, CAST(row_number() OVER (ORDER BY v) AS INTEGER) FROM c WHERE v IS NOT NULL
+UNION ALL
+SELECT 'region', v, CAST(row_number() OVER (ORDER BY v) AS INTEGER) FROM r WHERE v IS NOT NULL
+"""
+
+# Reference SQL for preview_rows (first 100 lines in export order).
+PREVIEW_ROWS_SQL = """
+WITH o AS (SELECT *, row_number() OVER (ORDER BY row_id, loaded_at, order_date NULLS FIRST, region NULLS FIRST,
+                  category NULLS FIRST, sub_category NULLS FIRST, product_name NULLS FIRST, sales NULLS FIRST,
+                  profit NULLS FIRST, quantity NULLS FIRST, discount NULLS FIRST) AS rn FROM order_lines),
+t AS (SELECT * FROM o WHERE rn <= 100)
+SELECT CAST(rn AS INTEGER) AS position, coalesce(region, '') AS region,
+       coalesce(category, '') AS category, coalesce(sub_category, '') AS sub_category,
+       coalesce(product_name, '') AS product_name, sales, profit, quantity, discount,
+       coalesce(strftime(try_strptime(order_date, '%d/%m/%Y'), '%Y-%m-%d'), '') AS order_date
+FROM t
+"""
+
 
 def role_date(df: DataFrame, roles: Roles):
     """The date role as a DATE column (text dates parsed day-first)."""
@@ -115,11 +141,15 @@ def filter_options(lines: DataFrame) -> DataFrame:
 
 
 def preview_rows(lines: DataFrame, limit: int = 100) -> DataFrame:
-    """First ``limit`` order lines in export order, formatted for the dashboard table."""
-    top = lines.orderBy("row_id").limit(limit)
-    w = Window.orderBy("row_id")
+    """First ``limit`` order lines in export order, formatted for the dashboard table.
+
+    Equal row ids are broken by load time, then by the shown values, so the preview is
+    the same on every run.
+    """
+    order = [F.col("row_id"), F.col("loaded_at"), *[F.col(c).asc_nulls_first() for c in PREVIEW_TIES]]
+    top = lines.orderBy(*order).limit(limit)
     return top.select(
-        F.row_number().over(w).cast("int").alias("position"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("region", "category", "sub_category",
                                                              "product_name")],
         "sales", "profit", "quantity", "discount",
@@ -127,6 +157,10 @@ def preview_rows(lines: DataFrame, limit: int = 100) -> DataFrame:
             "order_date"))
 
 
+PREVIEW_TIES = ["order_date", "region", "category", "sub_category", "product_name", "sales", "profit", "quantity",
+                "discount"]
+
+
 def sample_rows(lines: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Repeatable hash-ordered sample: same seed and input give the same rows."""
     key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("row_id").cast("string")))
