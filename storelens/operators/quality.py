@@ -122,7 +122,7 @@ def _fence_counts(df: DataFrame, f: DataFrame, cols: list[str]) -> DataFrame:
         F.max(F.when(F.col("value") <= F.col("upper_fence"), F.col("value"))).alias("whisker_high"))
 
 
-def outlier_table(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def outlier_table(df: DataFrame, columns: list[str] | None = None, n_rows: int | None = None) -> DataFrame:
     """Per numeric column: quartiles, fences, outlier count and share, and whiskers (unrounded)."""
     cols = columns if columns is not None else numeric_columns(df)
     spark = df.sparkSession
@@ -130,7 +130,7 @@ def outlier_table(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     f = fences(df, cols)
     counts = _fence_counts(df, f, cols)
     # Shares are of all rows, missing values included; Parquet answers a count from metadata.
-    n_rows = df.count()
+    n_rows = df.count() if n_rows is None else n_rows
     out = (names.join(f, "column_name", "left").join(counts, "column_name", "left")
            .withColumn("__rows", F.lit(n_rows)))
     return out.select("column_name", "position", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
@@ -140,8 +140,8 @@ def outlier_table(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
                       "whisker_low", "whisker_high")
 
 
-def outlier_report(df: DataFrame) -> DataFrame:
-    t = outlier_table(df)
+def outlier_report(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    t = outlier_table(df, n_rows=n_rows)
     return t.select("column_name", *[F.bround(c, 4).alias(c) for c in
                                      ("q1", "q3", "iqr", "lower_fence", "upper_fence")],
                     "outlier_count", "outlier_pct")
@@ -245,7 +245,7 @@ def quality_parts(df: DataFrame) -> dict:
           for i, c in enumerate(cols)]).first()
     n_rows, dups = stats["n_rows"], stats["dups"]
     missing = [(c, stats[f"m{i}"]) for i, c in enumerate(cols)]
-    outliers = [r.asDict() for r in outlier_report(df).collect()]
+    outliers = [r.asDict() for r in outlier_report(df, n_rows).collect()]
     pos = {c: i for i, c in enumerate(cols)}
     outliers.sort(key=lambda r: pos[r["column_name"]])
     issues = [r.asDict() for r in text_inconsistencies(df).collect()]
