@@ -117,7 +117,7 @@ def write_token_archive(documents: DataFrame, tokenizer: bytes, end_id: int, fol
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).select("doc_id", "text")
     files = stored(rows.mapInArrow(lambda b: _written(b, f"{folder}/files", tokenizer, end_id),
-                                   "partition int, sequence int, uri string, n_docs long, n_ids long"), f"{folder}/written")
+                                   "partition long, sequence long, uri string, n_docs long, n_ids long"), f"{folder}/written")
     by_place = Window.orderBy("partition", "sequence")
     before = F.sum("n_ids").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     return files.select(F.row_number().over(by_place).alias("file"), "uri", "n_docs", "n_ids",
