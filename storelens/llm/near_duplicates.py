@@ -10,7 +10,7 @@ summed afterwards.
    too few shared shingles leave before any pair is formed.
 3. The rest look for partners by their rarest shingles (a prefix that two linked sets
    can't both miss). Within a group under one shingle, every class is first compared
-   with one leader; after that only pairs still in different components are.
+   with a few leaders; after that only pairs still in different components are.
 4. Overlaps of candidate pairs are counted per fragment and summed per pair.
 
 Large groups of near copies thus cost a number of pairs in proportion to their size.
@@ -32,6 +32,7 @@ from storelens.llm.textbytes import shingle_sets, text_chunks
 from storelens.sources.tables import read_table
 
 COUNT_PARTS = 8
+LEADERS = 8
 
 
 def _class_ids(sets: list[np.ndarray]) -> np.ndarray:
@@ -148,15 +149,20 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     support = stored(support.withColumn("grams", F.array_sort("grams")), f"{folder}/support")
 
     prefix = F.greatest(F.lit(0), F.col("support") - needed + 1).cast("int")
-    entries = stored(support.select("class_id", "n", F.explode(F.slice("grams.grams", F.lit(1), prefix)).alias("gram")),
-                     f"{folder}/prefixes")
+    # left: shared shingles from this one on, so the most a pair can overlap if this is its first common one.
+    entries = stored(support.select("class_id", "n", "support", F.posexplode(
+        F.slice("grams.grams", F.lit(1), prefix)).alias("at", "gram")).select(
+            "class_id", "n", "gram", (F.col("support") - F.col("at")).alias("left")), f"{folder}/prefixes")
     parts = stored(support.select("class_id", "n", F.explode(F.array(*[_part(k) for k in range(COUNT_PARTS)])).alias("p"))
                    .select("class_id", "n", "p.*"), f"{folder}/parts")
 
-    similar_size = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-    leaders = entries.groupBy("gram").agg(F.min(F.struct("class_id", "n")).alias("leader")).select(
-        "gram", F.col("leader.class_id").alias("a"), F.col("leader.n").alias("m"))
-    first = entries.join(leaders, "gram").where((F.col("class_id") != F.col("a")) & similar_size)
+    most = F.least("left", "other_left")
+    possible = 100 * most >= percent * (F.col("n") + F.col("other_n") - most)
+    chosen = [F.min(F.struct(F.xxhash64("class_id", F.lit(k)), "class_id", "n", "left")) for k in range(LEADERS)]
+    leaders = entries.groupBy("gram").agg(F.array(*chosen).alias("chosen")).select("gram", F.explode(F.array_distinct(
+        F.transform("chosen", lambda c: F.struct(c["class_id"].alias("a"), c["n"].alias("other_n"),
+                                                 c["left"].alias("other_left"))))).alias("leader")).select("gram", "leader.*")
+    first = entries.join(leaders, "gram").where((F.col("class_id") != F.col("a")) & possible)
     links = stored(_overlaps(first.select("a", F.col("class_id").alias("b")).distinct(), parts, percent),
                    f"{folder}/leader-links")
 
@@ -166,9 +172,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     open_grams = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low <> high").select("gram")
     rest = stored(placed.join(open_grams, "gram"), f"{folder}/open")
-    other = rest.select("gram", F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
+    other = rest.select("gram", F.col("class_id").alias("b"), F.col("n").alias("other_n"),
+                        F.col("left").alias("other_left"), F.col("component").alias("c"))
     cross = rest.join(other, "gram").where((F.col("class_id") < F.col("b")) & (F.col("component") != F.col("c"))
-                                           & similar_size).select(F.col("class_id").alias("a"), "b").distinct()
+                                           & possible).select(F.col("class_id").alias("a"), "b").distinct()
     links = links.unionByName(_overlaps(cross, parts, percent))
 
     found = connected_components(links, f"{folder}/all").withColumnRenamed("node", "class_id")
