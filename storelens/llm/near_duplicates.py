@@ -31,7 +31,7 @@ from storelens.llm.storage import run_folder, ship, stored
 from storelens.llm.textbytes import shingle_sets, text_chunks
 from storelens.sources.tables import read_table
 
-COUNT_PARTS = 8
+COUNT_PARTS = 2
 LEADERS = 8
 
 
@@ -75,8 +75,8 @@ def _fragment_rows(batches: Iterable[pa.RecordBatch], size: int, fragments: int)
             ["fragment", "classes", "sizes", "counts", "grams"])
 
 
-def _shared_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one task's fragments: each class with its shingles that other classes hold too, and in how many."""
+def _shared_grams(batches: Iterable[pa.RecordBatch], fragments: int) -> Iterator[pa.RecordBatch]:
+    """Of one task's fragments: the shingles that several classes hold, sent on to the buckets of these classes."""
     parts = [[b.column(k).flatten().to_numpy() for k in ("classes", "sizes", "counts", "grams")] for b in batches]
     if not parts:
         return
@@ -91,23 +91,46 @@ def _shared_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     start = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
     held = np.diff(np.append(start, len(grams)))
     held = np.repeat(held, held)
-    grams, owner, held = grams[held > 1], owner[held > 1], held[held > 1]
-    order = np.argsort(classes[owner], kind="stable")
-    grams, owner, held = grams[order], owner[order], held[order]
-    if not len(grams):
+    yield from _class_rows(classes[owner], sizes[owner], grams, held, held > 1, fragments)
+
+
+def _class_rows(classes: np.ndarray, sizes: np.ndarray, grams: np.ndarray, held: np.ndarray, keep: np.ndarray,
+                buckets: int) -> Iterator[pa.RecordBatch]:
+    """The kept entries as one row per bucket of classes."""
+    order = np.flatnonzero(keep)
+    bucket = (classes[order].view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    order, bucket = order[np.argsort(bucket, kind="stable")], np.sort(bucket, kind="stable")
+    here, start = np.unique(bucket, return_index=True)
+    ends = np.append(start[1:], len(bucket))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(here), *(_lists(column[order], ends) for column in (classes, sizes, grams, held.astype(np.int32)))],
+        ["bucket", "classes", "sizes", "grams", "held"])
+
+
+def _supported(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Classes with enough shared shingles to link with any other, and these shingles, rarest first."""
+    parts = [[b.column(k).flatten().to_numpy() for k in ("classes", "sizes", "grams", "held")] for b in batches]
+    if not parts:
         return
-    start = np.flatnonzero(np.concatenate(([True], np.diff(classes[owner]) != 0)))
-    ends = np.append(start[1:], len(grams))
+    classes, sizes, grams, held = (np.concatenate(x) for x in zip(*parts))
+    del parts
+    _, place, support = np.unique(classes, return_inverse=True, return_counts=True)
+    keep = 100 * support[place] >= percent * sizes.astype(np.int64)
+    classes, sizes, grams, held = classes[keep], sizes[keep], grams[keep], held[keep]
+    order = np.lexsort((grams, held, classes))
+    classes, sizes, grams = classes[order], sizes[order], grams[order]
+    start = np.flatnonzero(np.concatenate(([True], classes[1:] != classes[:-1]))) if len(classes) else np.zeros(0, int)
+    ends = np.append(start[1:], len(classes))[:len(start)]
     rows = pa.RecordBatch.from_arrays(
-        [pa.array(classes[owner[start]]), pa.array(sizes[owner[start]].astype(np.int64)), _lists(grams, ends),
-         _lists(held.astype(np.int64), ends)], ["class_id", "n", "grams", "held"])
-    for k in range(0, rows.num_rows, 10_000):
-        yield rows.slice(k, 10_000)
+        [pa.array(classes[start]), pa.array(sizes[start].astype(np.int64)), pa.array((ends - start).astype(np.int64)),
+         _lists(grams, ends)], ["class_id", "n", "support", "grams"])
+    for k in range(0, rows.num_rows, 1000):
+        yield rows.slice(k, 1000)
 
 
 def _part(part: int) -> Column:
     return F.struct(F.lit(part).alias("part"),
-                    F.filter("grams.grams", lambda g: F.pmod(g, F.lit(COUNT_PARTS)) == part).alias("grams"))
+                    F.filter("grams", lambda g: F.pmod(g, F.lit(COUNT_PARTS)) == part).alias("grams"))
 
 
 def _overlaps(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -141,17 +164,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
         lambda b: _fragment_rows(b, size, fragments),
         "fragment int, classes array<long>, sizes array<int>, counts array<int>, grams array<long>")
     shared = cut.repartition(fragments, "fragment").mapInArrow(
-        _shared_grams, "class_id long, n long, grams array<long>, held array<long>")
-    needed = F.ceil(F.col("n") * percent / 100)
-    support = shared.groupBy("class_id", "n").agg(
-        F.sum(F.size("grams")).alias("support"),
-        F.flatten(F.collect_list(F.arrays_zip("held", "grams"))).alias("grams")).where(F.col("support") >= needed)
-    support = stored(support.withColumn("grams", F.array_sort("grams")), f"{folder}/support")
+        lambda b: _shared_grams(b, fragments),
+        "bucket int, classes array<long>, sizes array<int>, grams array<long>, held array<int>")
+    support = stored(shared.repartition(fragments, "bucket").mapInArrow(
+        lambda b: _supported(b, percent), "class_id long, n long, support long, grams array<long>"), f"{folder}/support")
 
+    needed = F.ceil(F.col("n") * percent / 100)
     prefix = F.greatest(F.lit(0), F.col("support") - needed + 1).cast("int")
     # left: shared shingles from this one on, so the most a pair can overlap if this is its first common one.
     entries = stored(support.select("class_id", "n", "support", F.posexplode(
-        F.slice("grams.grams", F.lit(1), prefix)).alias("at", "gram")).select(
+        F.slice("grams", F.lit(1), prefix)).alias("at", "gram")).select(
             "class_id", "n", "gram", (F.col("support") - F.col("at")).alias("left")), f"{folder}/prefixes")
     parts = stored(support.select("class_id", "n", F.explode(F.array(*[_part(k) for k in range(COUNT_PARTS)])).alias("p"))
                    .select("class_id", "n", "p.*"), f"{folder}/parts")

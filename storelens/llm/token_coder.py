@@ -19,7 +19,8 @@ BLOCK_IDS = 4096
 _HEADER = "<5I"
 _SLOTS, _RECENT = 4096, 256
 _TOP, _BOTTOM = np.uint32(1 << 24), np.uint32(1 << 16)
-_STEP, _LIMIT = 32, 1 << 14
+#: Weight of one outcome; total from which old outcomes count half, looked at every so many ids.
+_STEP, _LIMIT, _AGING = 32, 1 << 14, 256
 
 
 class _Lanes:
@@ -32,6 +33,7 @@ class _Lanes:
         self.last = self.before = np.zeros(n, np.int64)
         self.counts = np.ones(n * 64, np.uint32)
         self.history = np.zeros(n, np.int64)
+        self.steps = 0
         self.sums = np.zeros((5, n), np.uint32)
         self.low, self.range = np.zeros(n, np.uint32), np.full(n, 0xFFFFFFFF, np.uint32)
 
@@ -52,10 +54,11 @@ class _Lanes:
         self.low = self.low + self.unit * low
         self.range = self.unit * (high - low)
         self.counts[self.at_counts + symbol] += _STEP
-        if full := (self.sums[4] > _LIMIT).any():
-            for k in range(4 * full):
-                at = self.at_counts[self.sums[4] > _LIMIT] + k
-                self.counts[at] = (self.counts[at] >> 1) + 1
+        self.steps += 1
+        if self.steps % _AGING == 0:
+            rows = self.counts.reshape(-1, 4)
+            rows[rows.sum(axis=1) > _LIMIT] >>= np.uint32(1)
+            np.maximum(rows, 1, out=rows)
         self.history = (self.history & 3) << 2 | symbol
 
     def settled(self) -> np.ndarray:
@@ -91,7 +94,9 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         now = columns[step].astype(np.int64)
         two, one = lanes.predict()
         known = lanes.recent[lanes.recent_base + (now & _RECENT - 1)] == now
-        symbol = np.where(two == now, 0, np.where(one == now, 1, 3 - known))
+        symbol = 3 - known
+        symbol[one == now] = 1
+        symbol[two == now] = 0
         symbols[step] = symbol
         lanes.frequencies()
         lanes.narrow(symbol)
