@@ -17,7 +17,7 @@ import numpy as np
 
 BLOCK_IDS = 4096
 _HEADER = "<5I"
-_SLOTS, _RECENT = 4096, 256
+_SLOTS, _RECENT = 1024, 256
 _TOP, _BOTTOM = np.uint32(1 << 24), np.uint32(1 << 16)
 #: Weight of one outcome; total from which old outcomes count half, looked at every so many ids.
 _STEP, _LIMIT, _AGING = 32, 1 << 14, 256
@@ -31,7 +31,7 @@ class _Lanes:
         self.recent = np.zeros(n * _RECENT, dtype)
         self.base, self.recent_base, self.lane = np.arange(n) * _SLOTS, np.arange(n) * _RECENT, np.arange(n)
         self.last = self.before = np.zeros(n, np.int64)
-        self.counts = np.ones(n * 64, np.uint32)
+        self.counts, self.context = np.ones((n * 16, 4), np.uint32), np.arange(n) * 16
         self.history = np.zeros(n, np.int64)
         self.steps = 0
         self.sums = np.zeros((5, n), np.uint32)
@@ -40,25 +40,26 @@ class _Lanes:
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         self.at_two = self.base + ((self.before * 40503 ^ self.last * 30011) >> 3 & _SLOTS - 1)
         self.at_one = self.base + (self.last & _SLOTS - 1)
-        return self.two[self.at_two], self.one[self.at_one]
+        return self.two.take(self.at_two), self.one.take(self.at_one)
 
     def frequencies(self) -> None:
-        self.at_counts = self.lane * 64 + self.history * 4
+        self.at_counts = self.context + self.history
+        now = self.counts.take(self.at_counts, axis=0)
         for k in range(4):
-            np.add(self.sums[k], self.counts[self.at_counts + k], out=self.sums[k + 1])
+            np.add(self.sums[k], now[:, k], out=self.sums[k + 1])
         self.unit = self.range // self.sums[4]
 
     def narrow(self, symbol: np.ndarray) -> None:
         """Take the symbol's part of the range and learn from it."""
-        low, high = self.sums[symbol, self.lane], self.sums[symbol + 1, self.lane]
+        at = symbol * len(self.lane) + self.lane
+        low, high = self.sums.take(at), self.sums.take(at + len(self.lane))
         self.low = self.low + self.unit * low
         self.range = self.unit * (high - low)
-        self.counts[self.at_counts + symbol] += _STEP
+        self.counts.reshape(-1)[self.at_counts * 4 + symbol] += _STEP
         self.steps += 1
         if self.steps % _AGING == 0:
-            rows = self.counts.reshape(-1, 4)
-            rows[rows.sum(axis=1) > _LIMIT] >>= np.uint32(1)
-            np.maximum(rows, 1, out=rows)
+            self.counts[self.counts.sum(axis=1) > _LIMIT] >>= np.uint32(1)
+            np.maximum(self.counts, 1, out=self.counts)
         self.history = (self.history & 3) << 2 | symbol
 
     def settled(self) -> np.ndarray:
