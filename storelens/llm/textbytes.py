@@ -79,9 +79,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
     """Each document's distinct word shingles as sorted hashes; fewer words than `size` make one shingle."""
     words, bounds = word_hashes(data, offsets)
-    grams = np.zeros(len(words), np.uint64)
+    grams, padded = np.zeros(len(words), np.uint64), np.append(words, np.zeros(size, np.uint64))
     for k in range(size):
-        grams[:len(words) - k] = mixed(grams[:len(words) - k] * np.uint64(_BASE) + words[k:])
+        grams = mixed(grams * np.uint64(_BASE) + padded[k:k + len(words)])
     sets = []
     for start, stop in zip(bounds[:-1], bounds[1:]):
         if stop - start >= size:
