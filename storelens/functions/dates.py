@@ -46,7 +46,8 @@ def day_first_date(col: Column | str) -> Column:
 def iso_date(col: Column | str) -> Column:
     """ISO date text, with an optional time part."""
     c = _c(col)
-    return F.coalesce(parse_date(c, "yyyy-MM-dd"), F.to_date(F.try_to_timestamp(c)))
+    dated = F.when(c.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), c)
+    return F.coalesce(parse_date(c, "yyyy-MM-dd"), F.to_date(F.try_to_timestamp(dated)))
 
 
 def any_probe_date(col: Column | str) -> Column:

@@ -70,19 +70,27 @@ def family_of(data_type: T.DataType) -> str:
 MONEY_DECIMAL = "decimal(24,6)"
 
 
-def money_sum(col: Column | str) -> Column:
-    """Exact sum of a money column (decimal arithmetic), as double; 0 when no value.
+def _exact_sum(c: Column) -> Column:
+    """Sum as double, NULL when no value.
 
-    Summing decimals makes the total independent of partitioning and summation order.
+    Decimal arithmetic makes the total independent of partitioning and order. Values that a
+    decimal can't hold (tiny, huge or infinite ones) are summed as doubles instead.
     """
+    exact = c.try_cast(MONEY_DECIMAL)
+    inexact = F.max(c.isNotNull() & ~exact.cast("double").eqNullSafe(c.cast("double")))
+    return F.when(inexact, F.sum(c.cast("double"))).otherwise(F.sum(exact).cast("double"))
+
+
+def money_sum(col: Column | str) -> Column:
+    """Sum of a money column as double; 0 when no value."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(c.cast(MONEY_DECIMAL)).cast("double"), F.lit(0.0))
+    return F.coalesce(_exact_sum(c), F.lit(0.0))
 
 
 def money_mean(col: Column | str) -> Column:
-    """Exact sum divided by the count of non-null values; NULL when none."""
+    """Sum divided by the count of non-null values; NULL when none."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_divide(F.sum(c.cast(MONEY_DECIMAL)).cast("double"), F.count(c).cast("double"))
+    return F.try_divide(_exact_sum(c), F.count(c).cast("double"))
 
 
 # Text that reads as a number: decimal or scientific notation, or NaN / infinity words.

@@ -325,9 +325,7 @@ def group_impacts(lines: DataFrame, n_text: int = 5, n_numeric: int = 5) -> Data
     div = F.when(F.col("bottom_mean") == 0, F.lit(1.0)).otherwise(F.abs("bottom_mean"))
     s = s.withColumn("gap_pct", F.bround(F.abs((F.col("top_mean") - F.col("bottom_mean")) / div)
                                          * 100.0, 1))
-    pos_t = F.array_position(F.array(*[F.lit(t) for t in text]), F.col("text_column"))
-    pos_n = F.array_position(F.array(*[F.lit(n) for n in nums]), F.col("numeric_column"))
-    w = Window.orderBy(F.col("gap_pct").desc(), pos_t, pos_n)
+    w = Window.orderBy(F.col("gap_pct").desc(), "text_column", "numeric_column")
     return s.select("text_column", "numeric_column", "top_group", "top_mean", "bottom_group",
                     "bottom_mean", "gap_pct", F.row_number().over(w).cast("int").alias("rank"))
 

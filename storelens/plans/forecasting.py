@@ -7,7 +7,7 @@ partitions by a series key, exactly as per-category forecasts do.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +88,10 @@ def sales_forecast_run(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Run every forecast step on one monthly series, write each result table, return the comparison.
 
     The series is written once and read back, so every step reads a few hundred rows
-    instead of re-aggregating the order lines. A rerun of the same run id replaces its tables.
+    instead of re-aggregating the order lines. A rerun over the same input, or
+    with the same run id, replaces its tables.
     """
-    run = run_id or uuid.uuid4().hex[:12]
+    run = run_id or hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     out = f"{output_dir or job_output_dir(spark, 'sales_forecast')}/run={run}"
     lines = _lines(spark, tables_dir)
     sales_series(lines).write.mode("overwrite").parquet(f"{out}/series")

@@ -11,7 +11,7 @@ import time
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,12 +76,21 @@ def quality_assessment(spark: SparkSession, tables_dir: str, output_dir: str | N
 EXPORT_COLUMNS = ["row_id", "order_id", "order_date", "region", "category", "product_name", "sales", "profit"]
 
 
+def _plain_decimal(name: str) -> Column:
+    """A double's shortest text without an exponent."""
+    text = F.col(name).cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def export_filtered_csv(spark: SparkSession, tables_dir: str, category="All", region="All", year="All",
                         profit="All", output_dir: str | None = None) -> DataFrame:
     """Write all filtered order lines as fully quoted CSV with a header; return the records read back."""
     out = output_dir or job_output_dir(spark, "filtered_csv")
     rows = filters.filtered_rows(raw_order_lines(spark, tables_dir), category, region, year, profit)
+    rows = rows.withColumns({c: _plain_decimal(c) for c, kind in rows.dtypes if kind == "double"})
     (rows.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(out))
     back = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
             .option("inferSchema", False).csv(out))

@@ -109,7 +109,8 @@ def kpi_batch_handler(state_dir: str, filters: dict):
             if seen is not None:
                 fresh = fresh.join(seen.where(F.col("batch_id") < batch_id).select(key), key, "left_anti")
             _write_batch(fresh, path, batch_id)
-            counts[key] = spark.read.parquet(path).where(F.col("batch_id") <= batch_id).count()
+            known = _read_or_none(spark, path)
+            counts[key] = 0 if known is None else known.where(F.col("batch_id") <= batch_id).count()
         rows.unpersist()
         current = spark.read.parquet(f"{state_dir}/totals").where(F.col("batch_id") == batch_id)
         _kpi_snapshot(current, counts["order_id"], counts["customer_id"]).write.mode("overwrite").parquet(
@@ -156,7 +157,8 @@ def breakdown_batch_handler(state_dir: str, filters: dict):
         totals = partial if base is None else base.unionByName(partial).groupBy("dimension", "label").agg(
             F.sum("sales").cast(SUM_DECIMAL).alias("sales"))
         _write_batch(totals, f"{state_dir}/totals", batch_id)
-        current = spark.read.parquet(f"{state_dir}/totals").where(F.col("batch_id") == batch_id).drop("batch_id")
+        written = _read_or_none(spark, f"{state_dir}/totals")
+        current = totals if written is None else written.where(F.col("batch_id") == batch_id).drop("batch_id")
         _breakdown_snapshot(current).write.mode("overwrite").parquet(f"{state_dir}/current")
     return handle
 
