@@ -223,11 +223,11 @@ def _strip_prefix(q: Column) -> tuple[Column, Column]:
     hit = F.lit(None).cast("string")
     for p in reversed(FOLLOW_UP_PREFIXES):
         hit = F.when(q.startswith(p), F.lit(p)).otherwise(hit)
-    rest = F.when(hit.isNotNull(), q.substr(F.length(hit) + 1, F.lit(1 << 20)))
+    rest = F.when(hit.isNotNull(), F.substr(q, F.length(hit) + 1))
     return hit.isNotNull(), rest
 
 
-def _dimension_values(lines: DataFrame) -> DataFrame:
+def dimension_values(lines: DataFrame) -> DataFrame:
     """Distinct lower-cased category and region values: (dimension, v, o) with o the dimension order."""
     return (lines.select(F.explode(F.array(
         F.struct(F.lit("category").alias("dimension"), F.lower("category").alias("v"), F.lit(0).alias("o")),
@@ -235,7 +235,7 @@ def _dimension_values(lines: DataFrame) -> DataFrame:
         .select("x.*").where(F.col("v").isNotNull() & (F.length("v") > 0)).distinct())
 
 
-def _question_frame(turns: DataFrame, columns: list[str]) -> DataFrame:
+def question_frame(turns: DataFrame, columns: list[str]) -> DataFrame:
     """User turns with follow-up flag, follow-up text f, question text q and the measure meant."""
     w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     dedup = turns.dropDuplicates(["conv_id", "turn"])
@@ -256,27 +256,6 @@ def _question_frame(turns: DataFrame, columns: list[str]) -> DataFrame:
                     connector.alias("connector"), measure.alias("measure")))
 
 
-def _matches_inline(qs: DataFrame, values: list) -> DataFrame:
-    """Matching against a small value list embedded in the plan (size checked by the caller)."""
-    cats = sorted(v for d, v in values if d == "category")
-    regs = sorted(v for d, v in values if d == "region")
-
-    def pick(options: list[str], cond):
-        arr = F.array(*[F.lit(v) for v in options]) if options else F.array().cast("array<string>")
-        return F.try_element_at(F.filter(arr, cond), F.lit(1))
-    f, q = F.col("f"), F.col("q")
-    follow_cat = pick(cats, lambda v: (F.instr(v, f) > 0) | (F.instr(f, v) > 0))
-    follow_reg = pick(regs, lambda v: (F.instr(v, f) > 0) | (F.instr(f, v) > 0))
-    in_q_cat = pick(cats, lambda v: F.instr(q, v) > 0)
-    in_q_reg = pick(regs, lambda v: F.instr(q, v) > 0)
-    follow, connector = F.col("follow_up"), F.col("connector")
-    matched = F.when(follow, F.coalesce(follow_cat, follow_reg)).when(connector, F.coalesce(in_q_cat, in_q_reg))
-    dimension = (F.when(follow, F.when(follow_cat.isNotNull(), "category").when(follow_reg.isNotNull(), "region"))
-                 .when(connector, F.when(in_q_cat.isNotNull(), "category").when(in_q_reg.isNotNull(), "region")))
-    return qs.select("conv_id", "turn", "follow_up", dimension.alias("dimension"), matched.alias("matched"),
-                     "measure")
-
-
 def _substrings(text: str, lengths: str) -> Column:
     """Every substring of ``text`` whose length is in the array column ``lengths``."""
     return F.flatten(F.transform(F.col(lengths), lambda n: F.transform(
@@ -284,8 +263,8 @@ def _substrings(text: str, lengths: str) -> Column:
         lambda p: F.substring(F.col(text), p, n))))
 
 
-def _matches_by_join(qs: DataFrame, values: DataFrame) -> DataFrame:
-    """Matching by equi-joins on substrings, for value lists too large to embed in the plan.
+def match_values(qs: DataFrame, values: DataFrame) -> DataFrame:
+    """The value each question means, by equi-joins on substrings.
 
     "v inside the text" joins the text's substrings of each value length to the values;
     "follow-up text inside v" joins the follow-up text to the values' substrings. Both are
@@ -320,20 +299,9 @@ def _matches_by_join(qs: DataFrame, values: DataFrame) -> DataFrame:
                     F.when(F.col("follow_up") | F.col("connector"), F.col("b.v")).alias("matched"), "measure"))
 
 
-def match_dimension_values(turns: DataFrame, lines: DataFrame, columns: list[str],
-                           inline_limit: int = 1000) -> DataFrame:
-    """Category or region value a question or follow-up means, with that slice's totals.
-
-    Up to ``inline_limit`` distinct values are matched inside one expression (the list is
-    collected and size-checked); larger value sets are matched with substring equi-joins.
-    """
-    values = _dimension_values(lines)
-    qs = _question_frame(turns, columns)
-    small = values.limit(inline_limit + 1).collect()
-    if len(small) <= inline_limit:
-        matched = _matches_inline(qs, [(r["dimension"], r["v"]) for r in small])
-    else:
-        matched = _matches_by_join(qs, values)
+def match_dimension_values(turns: DataFrame, lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Category or region value a question or follow-up means, with that slice's totals."""
+    matched = match_values(question_frame(turns, columns), dimension_values(lines))
     sums = (lines.select(F.explode(F.array(
         F.struct(F.lit("category").alias("dimension"), F.lower("category").alias("matched")),
         F.struct(F.lit("region").alias("dimension"), F.lower("region").alias("matched")))).alias("x"),

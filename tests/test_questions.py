@@ -93,8 +93,15 @@ def test_follow_up_values(turns, lines):
     assert (empty.follow_up, empty.dimension, empty.matched) == (True, "category", "furniture")
 
 
-def test_join_matching_equals_inline(turns, lines):
-    inline = {(r.conv_id, r.turn): tuple(r) for r in questions.match_dimension_values(turns, lines, COLUMNS).collect()}
-    joined = {(r.conv_id, r.turn): tuple(r) for r in
-              questions.match_dimension_values(turns, lines, COLUMNS, inline_limit=0).collect()}
-    assert joined == inline
+def test_matching_equals_plain_search(turns, lines):
+    frame, values = questions.question_frame(turns, COLUMNS), questions.dimension_values(lines)
+    listed = sorted((r.o, r.v, r.dimension) for r in values.collect())
+    expected = {}
+    for r in frame.collect():
+        if r.follow_up:
+            hits = [v for v in listed if v[1] in r.f or r.f in v[1]]
+        else:
+            hits = [v for v in listed if r.connector and v[1] in r.q]
+        expected[r.conv_id, r.turn] = (hits[0][2], hits[0][1]) if hits else (None, None)
+    got = {(r.conv_id, r.turn): (r.dimension, r.matched) for r in questions.match_values(frame, values).collect()}
+    assert got == expected and any(dimension for dimension, _ in got.values())
