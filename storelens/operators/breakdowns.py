@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storelens.functions.dates import day_first_date, month_start, whole_days
 from storelens.functions.numeric import money_mean, money_sum, pct, safe_div, string_columns
 from storelens.functions.roles import name_tokens
-from storelens.operators.kpis import dimension_long
+from storelens.operators.kpis import dimension_long, keep_top
 
 BREAKDOWN_DIMENSIONS = ["category", "region", "sub_category", "segment"]
 
@@ -340,14 +340,11 @@ def fact_sheet(lines: DataFrame) -> DataFrame:
     g = (long.where(F.col("label").isNotNull()).groupBy("dimension", "label")
          .agg(money_sum("sales").alias("sales"), money_sum("profit").alias("profit"),
               F.count(F.lit(1)).alias("n_rows")))
-    w_top = Window.partitionBy("dimension").orderBy(F.col("sales").desc(), "label")
+    g = keep_top(g, "top_products", "sales", 5)
     w_month = Window.partitionBy("dimension").orderBy(F.col("label").desc())
-    rank = (F.when(F.col("dimension") == "top_products", F.row_number().over(w_top))
-            .when(F.col("dimension") == "months", F.row_number().over(w_month)))
+    rank = F.when(F.col("dimension") == "months", F.row_number().over(w_month)).otherwise(F.col("rank"))
     r = g.select("dimension", "label", "sales", "profit", "n_rows", rank.cast("int").alias("rank"))
-    r = r.where(~F.col("dimension").isin("top_products", "months")
-                | ((F.col("dimension") == "top_products") & (F.col("rank") <= 5))
-                | ((F.col("dimension") == "months") & (F.col("rank") <= 12)))
+    r = r.where((F.col("dimension") != "months") | (F.col("rank") <= 12))
     return r.select(F.col("dimension").alias("section"), "label", "sales",
                     F.when(F.col("dimension").isin("top_products", "months"), F.lit(None))
                     .otherwise(F.col("profit")).cast("double").alias("profit"),

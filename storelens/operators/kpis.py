@@ -8,7 +8,7 @@ hot key's values over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import day_first_date, month_start, whole_days
@@ -226,6 +226,18 @@ def dimension_long(df: DataFrame, dims: dict[str, Column], keep: list[str]) -> D
             .select("_d.dimension", "_d.label", *keep))
 
 
+def keep_top(totals: DataFrame, dimension: str, value: str, n: int) -> DataFrame:
+    """Only the ``n`` largest labels of one dimension, with their ``rank``; other dimensions keep all rows.
+
+    Each row of the others is a group of its own, so the rank test holds for every row and Spark
+    limits the labels in each task before the shuffle.
+    """
+    ranked = F.col("dimension") == dimension
+    w = Window.partitionBy("dimension", F.when(~ranked, F.col("label"))).orderBy(F.col(value).desc(), "label")
+    return (totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+            .withColumn("rank", F.when(ranked, F.col("rank"))))
+
+
 def leaders(lines: DataFrame) -> DataFrame:
     """Best category and region by sales and by profit, and the peak month by sales."""
     month = F.date_format(month_start(day_first_date("order_date")), "yyyy-MM")

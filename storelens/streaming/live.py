@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,6 +24,7 @@ from storelens.functions.dates import day_first_date, whole_days
 from storelens.functions.numeric import MONEY_DECIMAL, nan_to_null_columns
 from storelens.operators.filters import filter_dashboard
 from storelens.operators.findings import insight_rules
+from storelens.operators.kpis import keep_top
 
 REFRESH = "30 seconds"
 # Running money totals keep full decimal precision across batches.
@@ -141,12 +142,9 @@ def breakdown_partial(rows: DataFrame) -> DataFrame:
 
 
 def _breakdown_snapshot(totals: DataFrame, top: int = 5) -> DataFrame:
-    w = Window.partitionBy("dimension").orderBy(F.col("sales").desc(), "label")
-    ranked = totals.withColumn("rank", F.when(F.col("dimension") == "item", F.row_number().over(w)))
-    ranked = ranked.where((F.col("dimension") != "item") | (F.col("rank") <= top))
-    return ranked.select(F.when(F.col("dimension") == "item", "top_items").otherwise(F.col("dimension"))
-                         .alias("dimension"), "label", F.col("sales").cast("double").alias("sales"),
-                         F.col("rank").cast("int").alias("rank"))
+    return keep_top(totals, "item", "sales", top).select(
+        F.when(F.col("dimension") == "item", "top_items").otherwise(F.col("dimension"))
+        .alias("dimension"), "label", F.col("sales").cast("double").alias("sales"), "rank")
 
 
 def breakdown_batch_handler(state_dir: str, filters: dict):

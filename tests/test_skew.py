@@ -50,3 +50,11 @@ def test_kpis_combine_partially(skewed):
     df, _ = skewed
     plan = kpis.sales_kpis(df)._jdf.queryExecution().executedPlan().toString()
     assert "partial_" in plan
+
+
+def test_top_labels_are_limited_before_the_shuffle(spark):
+    rows = [("item", f"i{k}", float(k % 7)) for k in range(20)] + [("region", f"r{k}", 1.0) for k in range(9)]
+    top = kpis.keep_top(spark.createDataFrame(rows, "dimension string, label string, value double"), "item", "value", 3)
+    got = sorted((r.dimension, r.label, r["rank"]) for r in top.collect())
+    assert got == [("item", "i12", 3), ("item", "i13", 1), ("item", "i6", 2)] + [("region", f"r{k}", None) for k in range(9)]
+    assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
