@@ -170,9 +170,9 @@ def extract_entities(turns: DataFrame, products: DataFrame, metric_cut: float =
                      product_cut: float = 85.0) -> DataFrame:
     """Years, top-N, regions, metrics and fuzzy-matched product names per user question.
 
-    ``products`` holds one column ``product_name``. Words are matched to product names
-    through an equi-join on every name length the cut-off still allows (the edit
-    distance is at least the length difference), so no word meets every product.
+    ``products`` holds one column ``product_name``. A name is cut into one piece more than
+    the edits the cut-off allows, so a matching word holds one of them unchanged and near its
+    place. Words meet only the names they share such a piece with.
     """
     qs = user_questions(turns).select("conv_id", "turn", F.coalesce(F.lower("text"), F.lit("")).alias("q"))
     words = F.filter(F.split(F.col("q"), r"\s+"), lambda w: w != "")
@@ -201,11 +201,21 @@ def extract_entities(turns: DataFrame, products: DataFrame, metric_cut: float =
     ratio = 1.0 - (100.0 - product_cut) / 100.0
     lens = F.sequence(F.ceil(F.length("word") * ratio).cast("int"),
                       F.floor(F.length("word") / ratio).cast("int"))
-    wl = distinct_words.select("word", F.explode(lens).alias("len"))
+    edits = F.floor(F.floor(F.col("len") / ratio) * (100.0 - product_cut) / 100.0 + 1e-9).cast("int")
+
+    def piece(text: str, i: Column, shift: Column) -> Column:
+        start, end = (F.floor(k * F.col("len") / (F.col("edits") + 1)).cast("int") for k in (i, i + 1))
+        return F.struct(i.alias("piece"), F.substring(F.col(text), F.greatest(start + shift + 1, F.lit(1)), end - start)
+                        .alias("part"))
+    numbers, shifts = F.sequence(F.lit(0), F.col("edits")), F.sequence(-F.col("edits"), F.col("edits"))
+    word_pieces = (distinct_words.select("word", F.explode(lens).alias("len")).withColumn("edits", edits)
+                   .select("word", "len", F.inline(F.array_distinct(F.flatten(F.transform(
+                       numbers, lambda i: F.transform(shifts, lambda shift: piece("word", i, shift))))))))
     names = (products.where(F.col("product_name").isNotNull()).select("product_name").distinct()
-             .select("product_name", F.lower("product_name").alias("lname"),
-                     F.length("product_name").alias("len")))
-    pairs = wl.join(names, "len").select("word", "product_name", similarity(F.col("word"), F.col("lname")).alias("s"))
+             .withColumn("lname", F.lower("product_name")).withColumn("len", F.length("lname")).withColumn("edits", edits)
+             .select("product_name", "lname", "len", F.inline(F.transform(numbers, lambda i: piece("lname", i, F.lit(0))))))
+    pairs = word_pieces.join(names, ["len", "piece", "part"]).select(
+        "word", "product_name", similarity(F.col("word"), F.col("lname")).alias("s"))
     best_product = pairs.groupBy("word").agg(
         F.min(F.struct((-F.col("s")).alias("k"), F.col("product_name").alias("p"))).alias("b"))
     matched = best_product.where(-F.col("b.k") > product_cut).select("word", F.col("b.p").alias("product"))

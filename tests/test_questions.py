@@ -68,6 +68,19 @@ def test_entities(turns, lines):
     assert got[(5, 1)].found is False
 
 
+def test_product_names_are_found_like_by_comparing_all(spark):
+    # Made-up words: edits at the start, in the middle and at the end of made-up product names.
+    names = ["Bookcase", "Stapler", "Telephones", "Extraordinarily-long-product", "Desk"]
+    words = ["bookcase", "bokcase", "xbookcase", "bookcasse", "stapler", "staplr", "telephonse", "elephones", "telephone",
+             "extraordinarly-long-produkt", "xextraordinarily-lng-productt", "desk", "desks", "lamp"]
+    turns = spark.createDataFrame([(k, 1, "user", w) for k, w in enumerate(words)], "conv_id long, turn int, role string, text string")
+    found = questions.extract_entities(turns, spark.createDataFrame([(n,) for n in names], "product_name string"))
+    scores = spark.createDataFrame([(k, w, n) for k, w in enumerate(words) for n in names], "k long, w string, n string").select(
+        "k", "n", questions.similarity(questions.F.col("w"), questions.F.lower("n")).alias("s"))
+    expected = {r.k: [r.n] for r in scores.where("s > 85").collect()}
+    assert {r.conv_id: r.products for r in found.collect() if r.products} == expected and len(expected) > 8
+
+
 def test_similarity(spark):
     row = spark.range(1).select(questions.similarity(questions.F.lit("lamb"), questions.F.lit("lamp")).alias("s")).first()
     assert row.s == pytest.approx(75.0)
