@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.decontamination import without_benchmark_text
-from storelens.llm.language_id import UNDETERMINED, identify_language, train_language_model
+from storelens.llm.language_id import UNDETERMINED, has_letter, identify_language, train_language_model
 from storelens.llm.near_duplicates import near_duplicates
 from storelens.llm.source_mixing import mixed_positions
 from storelens.llm.storage import run_folder, stored
@@ -21,9 +21,10 @@ from storelens.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without any language; a missing lang becomes the predicted one."""
-    found = identify_language(docs, train_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop texts without a letter; a missing lang becomes the predicted one, or stays missing if no text has one."""
+    found = identify_language(docs.where(has_letter()), train_language_model(docs))
+    predicted = F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
+    return found.withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
