@@ -5,6 +5,10 @@ centroids. A query visits cells in order of summed distance, which a heap yields
 sorting all pairs, until the visited cells hold a given share of the entries. The entries of
 those cells are reranked by exact inner product.
 
+A long vector can have a large product with a query far away from it. So the index gives each
+entry one more coordinate that brings all entries to the length of the longest, and queries a
+zero there and that same length. Between vectors of one length, nearest means largest product.
+
 Entries are packed in blocks by the first centroid and queries are sent to the blocks of the
 centroids they visit, so the exact products are matrix products of block by block.
 """
@@ -38,20 +42,32 @@ def _distances(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 class MultiIndex:
-    """The two codebooks and the number of entries in each cell."""
+    """The two codebooks and the number of entries in each cell; `longest` is the length of the longest entry."""
 
-    def __init__(self, sample: np.ndarray, centroids: int):
-        self.half = sample.shape[1] // 2
+    def __init__(self, sample: np.ndarray, centroids: int, longest: float):
+        self.half, self.longest = sample.shape[1] // 2, longest
+        sample = self.lifted(sample)
         self.books = _centroids(sample[:, :self.half], centroids), _centroids(sample[:, self.half:], centroids)
         self.cells = np.zeros((len(self.books[0]), len(self.books[1])), np.int64)
 
+    def lifted(self, rows: np.ndarray) -> np.ndarray:
+        """Entries with the coordinate that makes them as long as the longest."""
+        return np.hstack((rows, np.sqrt(np.maximum(self.longest ** 2 - (rows ** 2).sum(axis=1, keepdims=True), 0))))
+
+    def aimed(self, queries: np.ndarray) -> np.ndarray:
+        """Queries at the length of the longest entry, with a zero for the added coordinate."""
+        queries = queries * (self.longest / np.linalg.norm(queries, axis=1, keepdims=True))
+        return np.hstack((queries, np.zeros((len(queries), 1))))
+
     def codes(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = self.lifted(rows)
         return (_distances(rows[:, :self.half], self.books[0]).argmin(axis=1),
                 _distances(rows[:, self.half:], self.books[1]).argmin(axis=1))
 
     def visited(self, query: np.ndarray, entries: int) -> np.ndarray:
         """For each first centroid, how many of its cells are visited, nearest second centroid first."""
-        near = [_distances(query[None, part], book)[0] for part, book in
+        query = self.aimed(query[None])
+        near = [_distances(query[:, part], book)[0] for part, book in
                 zip((slice(None, self.half), slice(self.half, None)), self.books)]
         second, one, two = np.argsort(near[1], kind="stable"), near[0].tolist(), np.sort(near[1]).tolist()
         counts = self.cells[:, second].tolist()
@@ -68,9 +84,10 @@ class MultiIndex:
                 heapq.heappop(heap)
         return taken
 
-    def second_order(self, rows: np.ndarray) -> np.ndarray:
-        """For each row, the rank of every second centroid by distance."""
-        return np.argsort(np.argsort(_distances(rows[:, self.half:], self.books[1]), axis=1, kind="stable"), axis=1)
+    def second_order(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, the rank of every second centroid by distance."""
+        near = np.stack([_distances(q[None, self.half:], self.books[1])[0] for q in self.aimed(queries)])
+        return np.argsort(np.argsort(near, axis=1, kind="stable"), axis=1)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -78,7 +95,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Usable vectors as bytes of doubles, with their length."""
+    """Usable vectors as bytes of doubles, with their number of components and their length."""
     for batch in batches:
         ids, out = [], []
         for key, vector in zip(batch.column("vec_id").to_pylist(), batch.column("embedding").to_pylist()):
@@ -88,7 +105,8 @@ def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out.append(values)
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array([v.tobytes() for v in out], pa.binary()),
-             pa.array([len(v) for v in out], pa.int64())], ["vec_id", "vector", "size"])
+             pa.array([len(v) for v in out], pa.int64()), pa.array([np.linalg.norm(v) for v in out], pa.float64())],
+            ["vec_id", "vector", "size", "length"])
 
 
 def _coded(batches: Iterable[pa.RecordBatch], index: MultiIndex) -> Iterator[pa.RecordBatch]:
@@ -141,24 +159,26 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, c
     repeat a vec_id the least vector counts. Ties go to the smaller vec_id.
 
     The codebooks are fitted on about `sample_rows` rows picked by a hash of vec_id; all rows
-    are indexed. A query visits cells until they hold `share` of the entries: 0.6 finds about
-    49 of 50 true neighbours even among vectors without any cluster.
+    are indexed. A query visits cells until they hold `share` of the entries, and k others at
+    least: 0.6 finds about 49 of 50 true neighbours even among vectors without any cluster.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "multi-index")
     ship(__name__)
     rows = vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL").select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(
-            _packed, "vec_id long, vector binary, size long")
-    rows = stored(rows.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.min("size").alias("size")), f"{folder}/rows")
-    sizes = rows.groupBy("size").count().orderBy(F.desc("count"), "size").first()
+            _packed, "vec_id long, vector binary, size long, length double")
+    rows = stored(rows.groupBy("vec_id").agg(F.min(F.struct("vector", "size", "length")).alias("row")).select("vec_id", "row.*"),
+                  f"{folder}/rows")
+    sizes = rows.groupBy("size").agg(F.count("*").alias("count"), F.max("length").alias("longest")).orderBy(
+        F.desc("count"), "size").first()
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows, total = rows.where(F.col("size") == sizes["size"]), sizes["count"]
+    rows, total = rows.where(F.col("size") == sizes["size"]).drop("length"), sizes["count"]
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(total)) < sample_rows
     sample = sorted(bytes(r.vector) for r in rows.where(draw).select("vector").collect())
     sample = sample or [bytes(rows.first().vector)]
-    index = MultiIndex(np.stack([np.frombuffer(v, np.float64) for v in sample]), centroids)
+    index = MultiIndex(np.stack([np.frombuffer(v, np.float64) for v in sample]), centroids, sizes["longest"])
 
     coding = shared_object(spark, index)
     coded = stored(rows.mapInArrow(lambda b: _coded(b, coding()), "vec_id long, vector binary, size long, first long, second long"),
@@ -171,7 +191,7 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, c
     blocks = F.array(*[F.lit(int(1 + n // block_rows)) for n in index.cells.sum(axis=1)])
     entries = coded.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.get(blocks, F.col("first").cast("int")))).groupBy(
         "first", "block").agg(F.collect_list(F.struct("vec_id", "vector", "second")).alias("entries"))
-    wanted = max(1, int(np.ceil(share * total)))
+    wanted = max(k + 1, int(np.ceil(share * total)))
     queries = rows.where(F.col("vec_id") % query_every == 0).select("vec_id", "vector").mapInArrow(
         lambda b: _routed(b, full(), wanted), "query_id long, query binary, first long, cells long")
     part = F.pmod(F.xxhash64("query_id"), F.lit(1 + total // query_every // block_rows))

@@ -37,6 +37,28 @@ def test_search_finds_most_true_neighbours(spark):
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_search_finds_long_vectors(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(1500, 32))
+    vectors *= np.exp(0.5 * draw.normal(size=(1500, 1))) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::100] /= 1000  # the length of a query has no say in what is best for it
+    found = nearest_neighbours(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"), query_every=100)
+    own = {}
+    for r in found.collect():
+        own.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(15), np.arange(0, 1500, 100)] = -np.inf
+    true = {100 * k: set(row.tolist()) for k, row in enumerate(np.argsort(-scores, axis=1)[:, :20])}
+    assert sum(len(own[q] & true[q]) for q in true) >= 0.9 * 20 * 15
+
+
+def test_search_in_few_vectors_returns_all_others(spark):
+    vectors = np.random.default_rng(6).normal(size=(21, 8)).tolist()
+    for count in (5, 21):
+        found = nearest_neighbours(spark.createDataFrame(list(enumerate(vectors[:count])), "vec_id long, embedding array<double>")).collect()
+        assert sorted(r.vec_id for r in found if r.query_id == 0) == list(range(1, count))
+
+
 def test_schedule_stays_within_a_block():
     blocks, weights = {"a": 40, "b": 100, "c": 7}, {"a": 3, "b": 5, "c": 1}
     order = {}
