@@ -1,8 +1,8 @@
 """Secrets in texts, weighed by how widely the corpus copies them.
 
-Patterns find credentials. A long random-looking token counts too if it is live-looking:
-the whole corpus has it from one owner only. A value that many owners share is an example
-from documentation. All of it is DataFrame expressions.
+Patterns find credentials. A long random-looking token counts too if it is live-looking. A
+value that many owners share, or that one owner repeats in many different texts, is an example
+from documentation; any other is live. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -60,41 +60,42 @@ def _listed(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def find_secrets(documents: DataFrame, folder: str, copied_by: int = 3) -> DataFrame:
+def find_secrets(documents: DataFrame, folder: str, copied_by: int = 3, repeated_in: int = 10) -> DataFrame:
     """Per document: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live, n_copied.
 
     A source is an owner. `spans` lists the pattern matches and, as `owned`, tokens of 20 or more
-    characters in mixed case with digits that overlap none of them and that one owner alone has.
-    n_live counts values of one owner, n_copied those of `copied_by` owners or more. NULL texts have
-    none; a NULL source is an owner like any other. Repeated rows each return; other columns are
+    characters in mixed case with digits that overlap none of them and are live. n_copied counts
+    values that `copied_by` owners or `repeated_in` different texts have, n_live all others. Copies
+    of a text count as one text, so a copied document leaves its secrets live. NULL texts have none; a NULL source is an owner like any other. Repeated rows each return; other columns are
     ignored. The spans are kept under `folder`, so texts are read once.
     """
     spans = F.concat(*[_spans(kind) for kind in PATTERNS])
     row = F.xxhash64("doc_id", "source", "text")
     owned = list(PATTERNS).index("owned")
     found = documents.select("doc_id", row.alias("row"), F.coalesce("source", F.lit("")).alias("owner"),
+                             F.xxhash64("text").alias("content"),
                              F.coalesce(spans, F.array()).alias("all"))
     base = F.filter("all", lambda s: s["kind"] < owned)
     extra = F.filter("all", lambda s: (s["kind"] == owned) & _random_looking(s["value"]) & ~F.exists(
         "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     hashed = F.transform(F.concat("base", extra), lambda s: F.struct(
         s["start"], s["kind"], s["end"], F.xxhash64(s["value"]).alias("value")))
-    found = stored(found.withColumn("base", base).select("doc_id", "row", "owner", hashed.alias("spans")), f"{folder}/spans")
+    found = stored(found.withColumn("base", base).select("doc_id", "row", "owner", "content", hashed.alias("spans")), f"{folder}/spans")
 
-    values = found.select("row", "owner", F.explode("spans").alias("span"))
-    owners = values.groupBy(F.col("span.value").alias("value"), "owner").count().groupBy("value").agg(
-        F.count("*").alias("owners"))
-    weighed = values.select("row", "span", F.col("span.value").alias("value")).join(owners, "value").groupBy("row").agg(
-        F.collect_set(F.struct("span", "owners")).alias("weighed"))
+    values = found.select("row", "owner", "content", F.explode("spans").alias("span"))
+    spread = values.groupBy(F.col("span.value").alias("value")).agg(
+        ((F.count_distinct("owner") >= copied_by) | (F.count_distinct("content") >= repeated_in)).alias("copied"))
+    weighed = values.select("row", "span", F.col("span.value").alias("value")).join(spread, "value").groupBy("row").agg(
+        F.collect_set(F.struct("span", "copied")).alias("weighed"))
     rows = found.join(weighed, "row", "left").withColumn("weighed", F.coalesce("weighed", F.array()))
     base = F.filter("spans", lambda s: s["kind"] < owned)
-    live = F.transform(F.filter("weighed", lambda w: (w["span"]["kind"] == owned) & (w["owners"] == 1)), lambda w: w["span"])
+    live = F.transform(F.filter("weighed", lambda w: (w["span"]["kind"] == owned) & ~w["copied"]), lambda w: w["span"])
     return rows.select(
         "doc_id", *[F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}")
                     for kind in BASE],
         F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.concat(base, live)).alias("spans"),
-        F.size(F.filter("weighed", lambda w: w["owners"] == 1)).cast("long").alias("n_live"),
-        F.size(F.filter("weighed", lambda w: w["owners"] >= copied_by)).cast("long").alias("n_copied"))
+        F.size(F.filter("weighed", lambda w: ~w["copied"])).cast("long").alias("n_live"),
+        F.size(F.filter("weighed", lambda w: w["copied"])).cast("long").alias("n_copied"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

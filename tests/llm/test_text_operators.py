@@ -94,6 +94,15 @@ def test_secrets_with_positions(spark):
     assert found[3].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_each_secret_is_live_or_copied(spark):
+    # All credentials here are made up for the test.
+    live, example = "Zx9Kq2Lm7Np4Rt8Vw3Yb", "Ab1Cd2Ef3Gh4Ij5Kl6Mn"
+    texts = [(k, f"see {live} here", f"s{k % 2}") for k in range(12)] + [(k, f"page {k} has {example}", "docs") for k in range(20, 40)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    found = {r.doc_id: (r.spans, r.n_live, r.n_copied) for r in find_secrets(documents, run_folder(spark, "secrets")).collect()}
+    assert found == {k: ("owned:4:24", 1, 0) if k < 12 else ("", 0, 1) for k, *_ in texts}
+
+
 def test_languages_of_two_families(spark):
     syllables = {"en": ["the", "ing", "wh"], "de": ["sch", "ung", "ß"], "fr": ["eau", "eux", "é"], "xx": ["qz", "zzq", "q"]}
     text = lambda lang, k: " ".join("".join(random.Random(f"{lang}{k}{j}").choices(syllables[lang], k=3)) for j in range(12))
