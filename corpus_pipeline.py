@@ -28,9 +28,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    """Keep one row of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows are told apart by their place in the stored files, so rows that share a doc_id or have none count singly.
+    """
+    if not docs.inputFiles():
+        docs = stored(docs, run_folder(spark, "corpus-rows"))
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    groups = near_duplicates(docs.select(place.alias("doc_id"), "text")).select(F.col("doc_id").alias("place"), "component_id")
+    # Of rows with equal doc_ids, the content decides before the place does, so each run keeps the same.
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), place.alias("place"))
+    kept = docs.select(place.alias("place"), rank.alias("rank")).join(groups, "place").groupBy("component_id").agg(
+        F.min("rank").alias("first")).select(F.col("first.place").alias("kept"))
+    return docs.select("*", place.alias("kept")).join(kept, "kept", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
