@@ -172,6 +172,34 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, window: int = 10, blo
     return found
 
 
+def _cut_rows(batches: Iterable[pa.RecordBatch], min_words: int, max_share: float) -> Iterator[pa.RecordBatch]:
+    """The rows with long or widely covering spans cut out of the text."""
+    for rows in batches:
+        texts = rows.column("text").to_pylist()
+        for k, spans in enumerate(rows.column("spans").to_pylist()):
+            # Spans of different item blocks may overlap.
+            spans = merged((s["first"], s["last"] + 1) for s in spans)
+            most = max_share * rows.column("n_words")[k].as_py()
+            spans = [(a, b) for a, b in spans if b - a >= min_words or b - a > most]
+            if spans:
+                data = texts[k].encode()
+                inside = np.frombuffer(b" " + data.translate(FOLDED) + b" ", np.uint8) != 32
+                edges = np.flatnonzero(np.diff(inside)).tolist()  # start and end of each word in turn
+                cuts = [0, *(edge for a, b in spans for edge in (edges[2 * a], edges[2 * b - 1])), len(data)]
+                texts[k] = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])).decode()
+        yield rows.set_column(rows.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+
+def cut_benchmark_text(documents: DataFrame, items: DataFrame, min_words: int = 10, max_share: float = 0.5) -> DataFrame:
+    """All `documents`, with benchmark text cut out of their texts.
+
+    A span goes, from its first word to its last, if it has at least `min_words` words or more
+    than `max_share` of the document's. What stands around it stays as it is.
+    """
+    found = benchmark_hits(documents, items, min_words)
+    return found.mapInArrow(lambda b: _cut_rows(b, min_words, max_share), found.schema).select(*documents.columns)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's words that stand in windows of ten words of benchmark items, and those items."""
     found = benchmark_hits(read_table(spark, tables_dir, "documents").select("doc_id", "text"),

@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from storelens.llm.decontamination import benchmark_hits, without_benchmark_text
+from storelens.llm.decontamination import benchmark_hits, cut_benchmark_text, without_benchmark_text
 from storelens.llm.language_id import identify_language, train_language_model
 from storelens.llm.near_duplicates import near_duplicates
 from storelens.llm.repeated_text import without_repeats
@@ -63,6 +63,16 @@ def test_benchmark_windows(spark, items, expected):
     assert {r.doc_id for r in kept.collect()} == ({1, 2, 3, 4} if 2 in expected.get(5, (0, []))[1] else {1, 2, 3, 4, 5})
 
 
+def test_benchmark_spans_are_cut_out(spark):
+    item = "Why do 12 ducks, é and ß, swim in one long row?"
+    rest = " ".join(words(30, 3))
+    texts = [(1, f"«Ü» {rest}: {item.replace("ducks", "DUCKS")} {rest} {item}"), (2, "so: blue sky!"), (3, f"{rest} blue sky"), (4, None), (5, ""), (6, item)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(1, item.replace("ß", "SS")), (2, item), (3, "Blue sky")], "item_id long, text string")
+    found = dict(tuple(r) for r in cut_benchmark_text(documents, items).collect())
+    assert found == {1: f"«Ü» {rest}: ? {rest} ?", 2: "so: !", 3: f"{rest} blue sky", 4: None, 5: "", 6: "?"}
+
+
 def test_repeated_strings_match_every_window(spark):
     draw, size = random.Random(1), 400
     text = lambda n: "".join(draw.choices("abcdeé fg", k=n))
