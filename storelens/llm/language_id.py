@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.storage import shared_object, ship
@@ -37,9 +37,13 @@ def letter_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     texts = len(offsets) - 1
     codes = np.concatenate((_LETTERS[data], np.full(2, 32, np.uint32)))
     row = np.repeat(np.arange(texts, dtype=np.int64) * DIMENSIONS, np.diff(offsets))
-    pairs = codes[:-2] << np.uint32(8) | codes[1:-1]
-    triples = pairs << np.uint32(8) | codes[2:]
-    solid = (codes[:-2] != 32) | (codes[1:-1] != 32)
+    first, second, third = codes[:-2], codes[1:-1].copy(), codes[2:].copy()
+    # A gap follows each text, so its last letters form no pair or triple with the next text.
+    ends = offsets[1:]
+    second[ends[ends > 0] - 1] = third[ends[ends > 0] - 1] = third[ends[ends > 1] - 2] = 32
+    pairs = first << np.uint32(8) | second
+    triples = pairs << np.uint32(8) | third
+    solid = (first != 32) | (second != 32)
     counts = np.zeros(texts * DIMENSIONS)
     for grams, salt in ((pairs, 0x9E3779B1), (triples, 0x85EBCA6B)):
         slot = (grams * np.uint32(salt)) >> np.uint32(20)
@@ -103,15 +107,20 @@ class LanguageModel:
         return language, score
 
 
+def _runs(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The rows in short runs, as the features of a text take 32 KB however short it is."""
+    return (batch.slice(k, rows) for batch in batches for k in range(0, batch.num_rows, rows))
+
+
 def _feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in text_chunks(batches):
+    for rows, data, offsets in text_chunks(_runs(batches)):
         values = letter_features(data, offsets).astype(np.float32)
         yield pa.RecordBatch.from_arrays([rows.column("lang"), pa.array([v.tobytes() for v in values], pa.binary())],
                                          ["lang", "features"])
 
 
 def _predicted(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in text_chunks(batches):
+    for rows, data, offsets in text_chunks(_runs(batches)):
         language, score = model.predict(letter_features(data, offsets))
         yield pa.RecordBatch.from_arrays(
             [*rows.columns, pa.array(language, pa.string()), pa.array(score)],
@@ -124,22 +133,24 @@ def has_letter() -> Column:
 
 def train_language_model(labelled: DataFrame, per_language: int = 400,
                          families: dict[str, tuple[str, ...]] = FAMILIES) -> LanguageModel | None:
-    """Fit the machines on about `per_language` texts of each language, chosen by a hash of the text.
+    """Fit the machines on `per_language` different texts of each language, or all if it has fewer.
 
-    `labelled` needs text and lang; rows without a lang or without a letter are left out.
-    None when nothing is left. Only the sample's features reach the driver.
+    They are chosen by a hash of the text, and copies count as one text. `labelled` needs text
+    and lang; rows without a lang or without a letter are left out. None when nothing is left.
+    Only the sample's features reach the driver.
     """
     ship("storelens.llm.textbytes", __name__)
-    usable = labelled.where(F.col("lang").isNotNull() & has_letter()).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter()).select("text", "lang", F.xxhash64("text").alias("draw"))
+    counts = {r["lang"]: r["texts"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")).collect()}
     if not counts:
         return None
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = usable.where(draw < share[F.col("lang")]).mapInArrow(_feature_rows, "lang string, features binary").collect()
+    # Twice as many texts as needed are drawn, as counts are close but not exact; the lowest hashes stay.
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2 * (per_language + 10) / n)])
+    drawn = usable.where(F.col("draw") / 2.0 ** 64 + 0.5 < share[F.col("lang")]).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = drawn.withColumn("place", place).where(F.col("place") <= per_language).select("text", "lang")
+    sample = chosen.mapInArrow(_feature_rows, "lang string, features binary").collect()
     sample.sort(key=lambda r: (r.lang, r.features))
-    if not sample:
-        return None
     rows = np.stack([np.frombuffer(r.features, np.float32) for r in sample]).astype(float)
     return LanguageModel(rows, [r.lang for r in sample], families)
 

@@ -7,10 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from storelens.llm.decontamination import benchmark_hits, cut_benchmark_text, without_benchmark_text
-from storelens.llm.language_id import identify_language, train_language_model
+from storelens.llm.language_id import identify_language, letter_features, train_language_model
 from storelens.llm.near_duplicates import near_duplicates
 from storelens.llm.repeated_text import without_repeats
 from storelens.llm.secret_scan import find_secrets
@@ -125,6 +126,20 @@ def test_languages_of_two_families(spark):
     assert train_language_model(spark.createDataFrame([], "text string, lang string")) is None
 
 
+def test_copies_count_once_in_training(spark):
+    copied = next(t for t in (f"qzz {k} zzq" for k in range(100)) if spark.range(1).selectExpr(f"xxhash64('{t}') > 0").first()[0])
+    rows = [(copied, "xx")] * 3000 + [(" ".join(words(5, k)), "en") for k in range(300)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), per_language=50)
+    assert sorted(x for members in model.members.values() for x in members) == ["en", "xx"]
+
+
+def test_letters_do_not_reach_the_next_text():
+    texts = [b"a", b"", b"one", b"two", b"", b"x"]
+    together = letter_features(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    for row, text in zip(together, texts):
+        assert (row == letter_features(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0]).all()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
