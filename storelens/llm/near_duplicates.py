@@ -9,8 +9,7 @@ summed afterwards.
    fragments they bound the overlap a class can have with any other, so classes with
    too few shared shingles leave before any pair is formed.
 3. The rest look for partners by their rarest shingles (a prefix that two linked sets
-   can't both miss). Within a group under one shingle, every class is first compared
-   with a few leaders; after that only pairs still in different components are.
+   can't both miss); `links_within_groups` keeps the pairs under one shingle few.
 4. Overlaps of candidate pairs are counted per fragment and summed per pair.
 
 Large groups of near copies thus cost a number of pairs in proportion to their size.
@@ -18,7 +17,6 @@ Large groups of near copies thus cost a number of pairs in proportion to their s
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,25 +24,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.components import connected_components
+from storelens.llm.components import document_components, links_within_groups
 from storelens.llm.storage import run_folder, ship, stored
-from storelens.llm.textbytes import shingle_sets, text_chunks
+from storelens.llm.textbytes import class_ids, shingle_sets, text_chunks
 from storelens.sources.tables import read_table
 
 COUNT_PARTS = 2
-LEADERS = 8
-
-
-def _class_ids(sets: list[np.ndarray]) -> np.ndarray:
-    digests = b"".join(hashlib.blake2b(s.tobytes(), digest_size=8).digest() for s in sets)
-    return np.frombuffer(digests, np.int64)
 
 
 def _set_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_chunks(batches):
         sets = shingle_sets(data, offsets, size)
         yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(_class_ids(sets))],
+            [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(class_ids(sets))],
             ["doc_id", "n_shingles", "class_id"])
 
 
@@ -56,7 +48,7 @@ def _fragment_rows(batches: Iterable[pa.RecordBatch], size: int, fragments: int)
     """One row per run of texts and fragment: classes, their set sizes, their counts here, and the shingles."""
     for _, data, offsets in text_chunks(batches):
         sets = shingle_sets(data, offsets, size)
-        classes, kept = np.unique(_class_ids(sets), return_index=True)
+        classes, kept = np.unique(class_ids(sets), return_index=True)
         sizes = np.array([len(sets[k]) for k in kept], np.int32)
         if not sizes.sum():
             continue
@@ -174,40 +166,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     # left: shared shingles from this one on, so the most a pair can overlap if this is its first common one.
     entries = stored(support.select("class_id", "n", "support", F.posexplode(
         F.slice("grams", F.lit(1), prefix)).alias("at", "gram")).select(
-            "class_id", "n", "gram", (F.col("support") - F.col("at")).alias("left")), f"{folder}/prefixes")
+            "class_id", "n", F.col("gram").alias("key"), (F.col("support") - F.col("at")).alias("left"),
+            (F.col("support") / F.col("n")).alias("shared")), f"{folder}/prefixes")
     parts = stored(support.select("class_id", "n", F.explode(F.array(*[_part(k) for k in range(COUNT_PARTS)])).alias("p"))
                    .select("class_id", "n", "p.*"), f"{folder}/parts")
 
-    most = F.least("left", "other_left")
-    possible = 100 * most >= percent * (F.col("n") + F.col("other_n") - most)
-    chosen = [F.min(F.struct(F.xxhash64("class_id", F.lit(k)), "class_id", "n", "left")) for k in range(LEADERS)]
-    leaders = entries.groupBy("gram").agg(F.array(*chosen).alias("chosen")).select("gram", F.explode(F.array_distinct(
-        F.transform("chosen", lambda c: F.struct(c["class_id"].alias("a"), c["n"].alias("other_n"),
-                                                 c["left"].alias("other_left"))))).alias("leader")).select("gram", "leader.*")
-    first = entries.join(leaders, "gram").where((F.col("class_id") != F.col("a")) & possible)
-    links = stored(_overlaps(first.select("a", F.col("class_id").alias("b")).distinct(), parts, percent),
-                   f"{folder}/leader-links")
-
-    found = connected_components(links, f"{folder}/leaders")
-    placed = entries.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
-        "component", F.coalesce("component", "class_id"))
-    open_grams = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low <> high").select("gram")
-    rest = stored(placed.join(open_grams, "gram"), f"{folder}/open")
-    other = rest.select("gram", F.col("class_id").alias("b"), F.col("n").alias("other_n"),
-                        F.col("left").alias("other_left"), F.col("component").alias("c"))
-    cross = rest.join(other, "gram").where((F.col("class_id") < F.col("b")) & (F.col("component") != F.col("c"))
-                                           & possible).select(F.col("class_id").alias("a"), "b").distinct()
-    links = links.unionByName(_overlaps(cross, parts, percent))
-
-    found = connected_components(links, f"{folder}/all").withColumnRenamed("node", "class_id")
-    classes = sets.groupBy("class_id").agg(F.min("doc_id").alias("first_doc"))
-    linked = classes.join(found, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
-    named = linked.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = linked.join(named, "component").select("class_id", "component_id")
-    empty = F.col("n_shingles") == 0
-    return sets.where(~empty).join(named, "class_id").select("doc_id", "n_shingles", "component_id").unionByName(
-        sets.where(empty).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    links = links_within_groups(entries, percent, lambda pairs: _overlaps(pairs, parts, percent), folder)
+    return document_components(sets, links, f"{folder}/all")
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

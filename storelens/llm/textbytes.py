@@ -6,6 +6,7 @@ from prefix sums over that buffer, so no Python code runs per word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -92,3 +93,9 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nd
                 short = mixed(short * np.uint64(_BASE >> 1) + word)
             sets.append(short)
     return sets
+
+
+def class_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """One long per shingle set, the same for equal sets."""
+    digests = b"".join(hashlib.blake2b(s.tobytes(), digest_size=8).digest() for s in sets)
+    return np.frombuffer(digests, np.int64)
