@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.components import SKETCH_WORDS, document_components, links_within_groups
-from storelens.llm.storage import run_folder, ship, stored
+from storelens.llm.storage import run_folder, shared_object, ship, stored
 from storelens.llm.textbytes import class_ids, shingle_sets, text_chunks
 from storelens.sources.tables import read_table
 
@@ -32,6 +32,8 @@ from storelens.sources.tables import read_table
 BANDS, BAND_SIZE = 30, 6
 #: Positions compared before the first decision on a document, and between decisions on a pair.
 BATCH = 30
+#: Size of the map that tells tasks which texts to read again. With very many likely classes it lets others through too.
+FILTER_BITS = 1 << 25
 
 
 def least_agreements(positions: int, similarity: float, miss: float) -> int:
@@ -61,21 +63,46 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
-def _signed_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """One row a document; of equal sets in a run only the first carries signature and shingles."""
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values.ravel()))
+
+
+def _first_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """One row a document; of equal sets in a run only the first carries the first batch of its signature."""
     for rows, data, offsets in text_chunks(batches):
         sets = shingle_sets(data, offsets, size)
         classes, sizes = class_ids(sets), np.array([len(s) for s in sets])
         own = np.zeros(len(sets), bool)
         own[np.unique(classes, return_index=True)[1]] = True
         own &= sizes > 0
-        kept = [s for s, first in zip(sets, own) if first]
-        marks, bits, shingles = ((signatures(kept, BANDS * BAND_SIZE).ravel(), sketches(kept).ravel(), np.concatenate(kept).view(np.int64))
-                                 if kept else (np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)))
-        lists = [pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(own * each))), pa.int32()), pa.array(values))
-                 for each, values in ((BANDS * BAND_SIZE, marks), (SKETCH_WORDS, bits), (sizes, shingles))]
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), pa.array(classes), *lists],
-                                         ["doc_id", "n_shingles", "class_id", "signature", "bits", "shingles"])
+        marks = signatures([s for s, first in zip(sets, own) if first], BATCH) if own.any() else np.zeros(0, np.int32)
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), pa.array(classes), _lists(marks, own * BATCH)],
+                                         ["doc_id", "n_shingles", "class_id", "signature"])
+
+
+def _likely_rows(batches: Iterable[pa.RecordBatch], size: int, marked: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Whole signatures, sketches and shingles of the sets whose class is marked."""
+    for _, data, offsets in text_chunks(batches):
+        sets = shingle_sets(data, offsets, size)
+        classes, first = np.unique(class_ids(sets), return_index=True)
+        place = classes & (FILTER_BITS - 1)
+        keep = (marked[place >> 3] >> (place & 7) & 1).astype(bool) & np.array([len(sets[k]) > 0 for k in first], bool)
+        if keep.any():
+            kept = [sets[k] for k in first[keep]]
+            each, sizes = np.ones(len(kept), int), np.array([len(s) for s in kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(classes[keep]), pa.array(sizes), _lists(signatures(kept, BANDS * BAND_SIZE), each * BANDS * BAND_SIZE),
+                 _lists(sketches(kept), each * SKETCH_WORDS), _lists(np.concatenate(kept).view(np.int64), sizes)],
+                ["class_id", "n", "signature", "bits", "shingles"])
+
+
+def _marked(classes: DataFrame) -> np.ndarray:
+    """A bit map of fixed size in which every class_id of `classes` has its bit set."""
+    place = F.col("class_id").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1  # Spark counts bits from 1
+    found = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part, bits in classes.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).toLocalIterator():
+        found[part - 1] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
 
 
 def _alike(batches: Iterable[pa.RecordBatch], similarity: float, miss: float) -> Iterator[pa.RecordBatch]:
@@ -114,18 +141,19 @@ def minhash_duplicates(documents: DataFrame, size: int = 5, percent: int = 85, m
     """
     folder = run_folder(documents.sparkSession, "minhash-duplicates")
     ship("storelens.llm.textbytes", __name__)
-    signed = stored(documents.select("doc_id", "text").mapInArrow(
-        lambda b: _signed_rows(b, size),
-        "doc_id long, n_shingles long, class_id long, signature array<int>, bits array<long>, shingles array<long>"), f"{folder}/signatures")
+    texts = documents.select("doc_id", "text")
+    signed = stored(texts.mapInArrow(lambda b: _first_rows(b, size), "doc_id long, n_shingles long, class_id long, signature array<int>"),
+                    f"{folder}/documents")
 
     # A class counts each position once, however many copies of its row there are.
-    own = signed.where(F.size("signature") > 0)
-    positions = own.select("class_id", F.posexplode(F.slice("signature", 1, BATCH)).alias("at", "value"))
+    positions = signed.select("class_id", F.posexplode("signature").alias("at", "value"))
     agreed = F.bit_count(F.bit_or(F.expr("shiftleft(1L, at)")))
-    likely = _met(positions, "at", "value").groupBy("class_id").agg(agreed.alias("agreed")).where(
-        F.col("agreed") >= least_agreements(BATCH, percent / 100, miss)).select("class_id")
-    likely = stored(own.join(likely, "class_id").select("class_id", F.col("n_shingles").alias("n"), "signature", "bits", "shingles")
-                    .dropDuplicates(["class_id"]), f"{folder}/likely")
+    met = stored(_met(positions, "at", "value").groupBy("class_id").agg(agreed.alias("agreed")).where(
+        F.col("agreed") >= least_agreements(BATCH, percent / 100, miss)).select("class_id"), f"{folder}/met")
+    marked = shared_object(documents.sparkSession, _marked(met))
+    likely = texts.mapInArrow(lambda b: _likely_rows(b, size, marked()),
+                              "class_id long, n long, signature array<int>, bits array<long>, shingles array<long>")
+    likely = stored(likely.join(met, "class_id").dropDuplicates(["class_id"]), f"{folder}/likely")
 
     shared = _met(likely.select("class_id", F.explode("shingles").alias("shingle")), "shingle").groupBy("class_id").agg(
         F.count("*").alias("left"))
