@@ -53,11 +53,13 @@ def letter_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def fit_machine(rows: np.ndarray, sign: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> np.ndarray:
-    """Weights (last: bias) of a linear machine with squared hinge loss, classes weighted alike."""
-    rows = np.hstack((rows, np.ones((len(rows), 1))))
-    weight = np.where(sign > 0, 0.5 / max((sign > 0).sum(), 1), 0.5 / max((sign < 0).sum(), 1))
-    rate = 1 / (2 * np.linalg.norm(rows * np.sqrt(weight)[:, None], 2) ** 2 + penalty)
-    best = ahead = np.zeros(rows.shape[1])
+    """Weights (last: bias) of a linear machine with squared hinge loss, classes weighted alike.
+
+    `rows` are features of length 1 followed by a one for the bias.
+    """
+    weight = np.where(sign > 0, 0.5 / max((sign > 0).sum(), 1), 0.5 / max((sign < 0).sum(), 1)).astype(rows.dtype)
+    rate = 1 / (4 + penalty)  # weights add up to 1 and squared rows to 2, so the loss curves by 4 at most
+    best = ahead = np.zeros(rows.shape[1], rows.dtype)
     for step in range(steps):
         slack = np.maximum(0, 1 - sign * (rows @ ahead))
         new = ahead - rate * (penalty * ahead - 2 * rows.T @ (weight * sign * slack))
@@ -81,7 +83,7 @@ class LanguageModel:
     @staticmethod
     def _machine(rows: np.ndarray, label: np.ndarray, pair: tuple[str, str]) -> np.ndarray:
         use = np.isin(label, pair)
-        return fit_machine(rows[use], np.where(label[use] == pair[0], 1.0, -1.0))
+        return fit_machine(rows[use], np.where(label[use] == pair[0], 1, -1).astype(rows.dtype))
 
     def _vote(self, rows: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Index of the winner in `names`, and its least chance against any other."""
@@ -151,8 +153,10 @@ def train_language_model(labelled: DataFrame, per_language: int = 400,
     chosen = drawn.withColumn("place", place).where(F.col("place") <= per_language).select("text", "lang")
     sample = chosen.mapInArrow(_feature_rows, "lang string, features binary").collect()
     sample.sort(key=lambda r: (r.lang, r.features))
-    rows = np.stack([np.frombuffer(r.features, np.float32) for r in sample]).astype(float)
-    return LanguageModel(rows, [r.lang for r in sample], families)
+    languages, rows = [r.lang for r in sample], np.ones((len(sample), DIMENSIONS + 1), np.float32)
+    for k in range(len(rows))[::-1]:  # each row leaves the sample as it is copied
+        rows[k, :-1] = np.frombuffer(sample.pop().features, np.float32)
+    return LanguageModel(rows, languages, families)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
