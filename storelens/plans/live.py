@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.session import job_output_dir
 from storelens.sources.tables import stream_source
-from storelens.streaming import live
+from storelens.streaming import current_lines, live
 
 
 def _filters(category, region, year, profit) -> dict:
@@ -35,3 +35,12 @@ def live_breakdowns(spark: SparkSession, tables_dir: str, category="All", region
     if once:
         query.awaitTermination()
     return spark.read.parquet(f"{state}/current")
+
+
+def current_order_lines(spark: SparkSession, tables_dir: str, state_root: str | None = None, once: bool = True) -> DataFrame:
+    """The newest version of every order and product among all order lines landed so far."""
+    root = state_root or job_output_dir(spark, "current_order_lines")
+    query, state = current_lines.run_current_lines(spark, stream_source(spark, tables_dir, "order_lines"), root, once=once)
+    if once:
+        query.awaitTermination()
+    return current_lines.read_current_lines(spark, state)

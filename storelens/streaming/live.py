@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -52,7 +52,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _start(spark: SparkSession, source: str, state_dir: str, handler, once: bool, trigger: str):
+def start_stream(spark: SparkSession, source: str, state_dir: str, handler, once: bool, trigger: str):
     schema = spark.read.parquet(source).schema
     stream = spark.readStream.schema(schema).parquet(source)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -66,16 +66,27 @@ def state_dir_for(root: str, source: str, filters: dict) -> str:
     return f"{root}/{key}"
 
 
-PARTIAL_SUMS = ["sales", "profit", "quantity", "discount_sum", "discount_n", "delay_sum", "delay_n", "rows"]
+MONEY_SUMS = ["sales", "profit", "discount_sum"]
+PARTIAL_SUMS = [*MONEY_SUMS, *(f"{name}_rest" for name in MONEY_SUMS), "quantity", "discount_n", "delay_sum", "delay_n", "rows"]
+
+
+def _split_sum(column: str, name: str) -> list[Column]:
+    """An exact running sum, and beside it the sum of values that no such decimal holds (tiny or huge ones)."""
+    exact = F.col(column).try_cast(MONEY_DECIMAL)
+    fits = exact.cast("double") == F.col(column)
+    return [F.coalesce(F.sum(F.when(fits, exact)), F.lit(0)).cast(SUM_DECIMAL).alias(name),
+            F.coalesce(F.sum(F.when(~F.coalesce(fits, F.lit(False)), F.col(column))), F.lit(0.0)).alias(f"{name}_rest")]
+
+
+def _total(name: str) -> Column:
+    return F.col(name).cast("double") + F.col(f"{name}_rest")
 
 
 def kpi_partial(rows: DataFrame) -> DataFrame:
     delay = whole_days(day_first_date("order_date"), day_first_date("ship_date"))
     return rows.agg(
-        F.coalesce(F.sum(F.col("sales").cast(MONEY_DECIMAL)), F.lit(0)).cast(SUM_DECIMAL).alias("sales"),
-        F.coalesce(F.sum(F.col("profit").cast(MONEY_DECIMAL)), F.lit(0)).cast(SUM_DECIMAL).alias("profit"),
+        *_split_sum("sales", "sales"), *_split_sum("profit", "profit"), *_split_sum("discount", "discount_sum"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
-        F.coalesce(F.sum(F.col("discount").cast(MONEY_DECIMAL)), F.lit(0)).cast(SUM_DECIMAL).alias("discount_sum"),
         F.count("discount").alias("discount_n"),
         F.coalesce(F.sum(delay), F.lit(0)).cast("long").alias("delay_sum"), F.count(delay).alias("delay_n"),
         F.count(F.lit(1)).alias("rows"))
@@ -83,12 +94,12 @@ def kpi_partial(rows: DataFrame) -> DataFrame:
 
 def _kpi_snapshot(totals: DataFrame, n_orders: int, n_customers: int) -> DataFrame:
     k = totals.select(
-        F.col("sales").cast("double").alias("total_sales"), F.col("profit").cast("double").alias("total_profit"),
+        _total("sales").alias("total_sales"), _total("profit").alias("total_profit"),
         F.col("quantity").alias("total_quantity"), F.lit(n_orders).cast("long").alias("n_orders"),
         F.lit(n_customers).cast("long").alias("n_customers"),
-        F.when(F.lit(n_orders) > 0, F.col("sales").cast("double") / F.lit(n_orders)).otherwise(0.0)
+        F.when(F.lit(n_orders) > 0, _total("sales") / F.lit(n_orders)).otherwise(0.0)
         .alias("sales_per_order"),
-        F.try_divide(F.col("discount_sum").cast("double"), F.col("discount_n").cast("double")).alias("mean_discount"),
+        F.try_divide(_total("discount_sum"), F.col("discount_n").cast("double")).alias("mean_discount"),
         F.try_divide(F.col("delay_sum").cast("double"), F.col("delay_n").cast("double")).alias("mean_delay_days"))
     return k.withColumn("findings", insight_rules(k))
 
@@ -124,7 +135,7 @@ def run_live_kpis(spark: SparkSession, source: str, state_root: str, filters: di
     """Start (or resume) the live KPI stream; returns (query, state folder)."""
     filters = filters or {}
     state = state_dir_for(state_root, source, filters)
-    return _start(spark, source, state, kpi_batch_handler(state, filters), once, trigger), state
+    return start_stream(spark, source, state, kpi_batch_handler(state, filters), once, trigger), state
 
 
 BREAKDOWN_DIMENSIONS = ["category", "region", "month", "item"]
@@ -138,13 +149,14 @@ def breakdown_partial(rows: DataFrame) -> DataFrame:
                     F.struct(F.lit("item").alias("dimension"), F.col("product_name").alias("label")))
     return (rows.select(F.explode(pairs).alias("d"), "sales").select("d.*", "sales")
             .where(F.col("label").isNotNull()).groupBy("dimension", "label")
-            .agg(F.coalesce(F.sum(F.col("sales").cast(MONEY_DECIMAL)), F.lit(0)).cast(SUM_DECIMAL).alias("sales")))
+            .agg(*_split_sum("sales", "sales")))
 
 
 def _breakdown_snapshot(totals: DataFrame, top: int = 5) -> DataFrame:
+    totals = totals.select("dimension", "label", _total("sales").alias("sales"))
     return keep_top(totals, "item", "sales", top).select(
         F.when(F.col("dimension") == "item", "top_items").otherwise(F.col("dimension"))
-        .alias("dimension"), "label", F.col("sales").cast("double").alias("sales"), "rank")
+        .alias("dimension"), "label", "sales", "rank")
 
 
 def breakdown_batch_handler(state_dir: str, filters: dict):
@@ -153,7 +165,7 @@ def breakdown_batch_handler(state_dir: str, filters: dict):
         partial = breakdown_partial(filter_dashboard(nan_to_null_columns(batch), **filters))
         base = _before(_read_or_none(spark, f"{state_dir}/totals"), batch_id)
         totals = partial if base is None else base.unionByName(partial).groupBy("dimension", "label").agg(
-            F.sum("sales").cast(SUM_DECIMAL).alias("sales"))
+            F.sum("sales").cast(SUM_DECIMAL).alias("sales"), F.sum("sales_rest").alias("sales_rest"))
         _write_batch(totals, f"{state_dir}/totals", batch_id)
         written = _read_or_none(spark, f"{state_dir}/totals")
         current = totals if written is None else written.where(F.col("batch_id") == batch_id).drop("batch_id")
@@ -165,4 +177,4 @@ def run_live_breakdowns(spark: SparkSession, source: str, state_root: str, filte
                         once: bool = True, trigger: str = REFRESH):
     filters = filters or {}
     state = state_dir_for(state_root, source, filters)
-    return _start(spark, source, state, breakdown_batch_handler(state, filters), once, trigger), state
+    return start_stream(spark, source, state, breakdown_batch_handler(state, filters), once, trigger), state

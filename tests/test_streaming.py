@@ -71,3 +71,16 @@ def test_live_breakdowns_equal_batch(spark, landing, tmp_path):
 
 def test_reads_table_file(spark, sf001):
     assert order_lines(spark, sf001).count() == raw_order_lines(spark, sf001).count()
+
+
+def test_huge_and_tiny_sales_keep_the_streams_running(spark, sf001, tmp_path):
+    lines = raw_order_lines(spark, sf001).limit(40).withColumn("sales", F.when(F.col("row_id") % 3 == 0, 1e19).when(
+        F.col("row_id") % 3 == 1, 1e-9).otherwise(F.col("sales"))).withColumn("category", F.lit("Technology"))
+    lines.write.parquet(str(tmp_path / "landing" / "one"))
+    expected = spark.read.parquet(str(tmp_path / "landing" / "one")).agg(F.sum("sales")).first()[0]
+    query, state = live.run_live_kpis(spark, str(tmp_path / "landing" / "*"), str(tmp_path / "kpis"))
+    query.awaitTermination()
+    assert spark.read.parquet(f"{state}/current").first().total_sales == pytest.approx(expected)
+    query, state = live.run_live_breakdowns(spark, str(tmp_path / "landing" / "*"), str(tmp_path / "groups"))
+    query.awaitTermination()
+    assert spark.read.parquet(f"{state}/current").where("dimension = 'category'").first().sales == pytest.approx(expected)
