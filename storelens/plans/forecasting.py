@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import forecast as fc
+from storelens.operators.backtest import forecast_backtest as backtest
 from storelens.operators.timeseries import monthly_series
 from storelens.session import job_output_dir
 from storelens.sources.tables import order_lines
@@ -111,3 +112,13 @@ def sales_forecast_run(spark: SparkSession, tables_dir: str, output_dir: str | N
     for name, table in tables.items():
         table.write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/comparison").drop("series").orderBy("h")
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of both methods per horizon, over all sales (category NULL) and per category."""
+    lines = _lines(spark, tables_dir)
+    # A prefix keeps a category of any name apart from the overall series.
+    named = category_series(lines).select(F.concat(F.lit("="), "category").alias("series"), "period", "y")
+    results = backtest(sales_series(lines).unionByName(named), "series")
+    category = F.when(F.col("series").startswith("="), F.expr("substring(series, 2)"))
+    return results.select(category.alias("category"), *[c for c in results.columns if c != "series"])

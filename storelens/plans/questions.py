@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import intent, questions
+from storelens.operators import answers, intent, questions
 from storelens.session import job_output_dir
 from storelens.sources.tables import chat_turns, intent_examples, order_lines, raw_order_lines
 
@@ -40,6 +40,10 @@ def match_dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             _columns(spark, tables_dir))
 
 
+def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.answer_questions(chat_turns(spark, tables_dir), order_lines(spark, tables_dir), _columns(spark, tables_dir))
+
+
 def question_topics_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return questions.question_topics_by_month(chat_turns(spark, tables_dir), _columns(spark, tables_dir))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import breakdowns, correlation, filters, kpis, rankings, timeseries
+from storelens.operators import answers, breakdowns, correlation, customers, filters, kpis, rankings, timeseries
 from storelens.sources.tables import order_lines, raw_order_lines
 
 
@@ -189,3 +189,19 @@ def strongest_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.linear_fit(order_lines(spark, tables_dir))
+
+
+def order_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.order_cohorts(order_lines(spark, tables_dir))
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_value_scores(order_lines(spark, tables_dir))
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.product_pairs(order_lines(spark, tables_dir))
+
+
+def text_column_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.text_column_answers(order_lines(spark, tables_dir))
