@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
+import zipfile
 
 from pyspark.sql import functions as F
 
@@ -40,6 +42,33 @@ def test_unreadable_json_gives_no_rows():
     assert landed.parse_json_body("p", DAY, b"[" * 100_000) == []
 
 
+def workbook(index):
+    """A workbook of one cell that names a shared string."""
+    space, relations = landed._NS["m"], "http://schemas.openxmlformats.org/package/2006/relationships"
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{space}"><si><t>name</t></si></sst>')
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{space}" xmlns:r="{landed._REL[1:-3]}"><sheets><sheet name="s" r:id="r1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{relations}"><Relationship Id="r1" Target="worksheets/s.xml"/></Relationships>')
+        rows = "".join(f'<row><c r="A{k}" t="s"><v>{i}</v></c></row>' for k, i in ((1, 0), (2, index)))
+        z.writestr("xl/worksheets/s.xml", f'<worksheet xmlns="{space}"><sheetData>{rows}</sheetData></worksheet>')
+    return out.getvalue()
+
+
+def test_no_file_stops_or_changes_another(spark):
+    missing = ["-NaN", "-nan", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
+    bodies = {"good.json": b'[{"a": "x"}]', "half.json": b'[{"a": "\\ud800"}]', "half_name.json": b'[{"\\ud800": 1}]', "pair.json": b'[{"a": "\\ud83d\\ude00"}]',
+              "good.xlsx": workbook(0), "index.xlsx": workbook(7), "word.xlsx": workbook("x"), "cut.xlsx": workbook(0)[:200],
+              "private.csv": "a,b\n\ue00d\ue000,one\rtwo\n".encode(), "missing.csv": "a\n{}\nx\n".format("\n".join(missing)).encode()}
+    rows = [(path, DAY, len(body), bytearray(body)) for path, body in bodies.items()]
+    files = spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, length long, content binary").coalesce(1)
+    found = {}
+    for r in landed.decode_files(files, ("csv", "json", "xlsx")).where("row_number > 0").orderBy("path", "row_number", "position").collect():
+        found.setdefault(r.path, []).append(r.value)
+    assert found == {"good.json": ["x"], "pair.json": ["\U0001f600"], "good.xlsx": ["name"], "private.csv": ["\ue00d\ue000", "one\rtwo"],
+                     "missing.csv": [None] * len(missing) + ["x"]}
+
+
 def test_iso_fallback_needs_a_date(spark):
     df = spark.createDataFrame([("12:30",), ("2023",), ("2023-05-06T07:08:09",)], "t string")
     assert [r[0] for r in df.select(iso_date("t")).collect()] == [None, None, dt.date(2023, 5, 6)]
