@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.functions.numeric import money_mean, money_sum, numeric_columns, string_columns
 from storelens.functions.roles import name_tokens
@@ -48,6 +49,9 @@ def generic_kpis(df: DataFrame, max_cards: int = 12) -> DataFrame:
     for i, c in enumerate(text):
         # More than one distinct value exactly when the smallest differs from the largest.
         aggs[f"t{i}"] = F.min(F.col(f"`{c}`")) < F.max(F.col(f"`{c}`"))
+    times = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))][:1]
+    for c in times:
+        aggs["days"] = F.timestamp_diff("DAY", F.min(F.col(f"`{c}`")), F.max(F.col(f"`{c}`")))
     pairs, stats = pair_summary(df, aggs)
     cards = [("records", None, float(stats["__rows"]))]
     for i, c in enumerate(amounts):
@@ -67,6 +71,7 @@ def generic_kpis(df: DataFrame, max_cards: int = 12) -> DataFrame:
         counts = df.where(col.isNotNull()).groupBy(col.alias("v")).agg(F.count(F.lit(1)).alias("n"))
         m = counts.agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("v").alias("v"))).alias("m")).first()["m"]
         cards.append(("mode", m["v"], float(-m["neg"])))
+    cards += [("span", c, stats["days"]) for c in times]
     rows = [(i + 1, card, label, None if value is None else float(value))
             for i, (card, label, value) in enumerate(cards[:max_cards])]
     return df.sparkSession.createDataFrame(rows, CARD_SCHEMA)

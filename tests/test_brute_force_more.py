@@ -126,4 +126,5 @@ def test_generic_kpis(spark, sf01, frame):
         assert (card, label) == (e_card, e_label) and value == pytest.approx(e_value)
     counts = frame["order_id"].dropna().value_counts()
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0]
-    assert cards[-1] == ("mode", top[0], float(top[1]))
+    assert cards[-2] == ("mode", top[0], float(top[1]))
+    assert cards[-1] == ("span", "loaded_at", (frame["loaded_at"].max() - frame["loaded_at"].min()).days)
