@@ -149,5 +149,5 @@ def without_repeats(documents: DataFrame, length: int = 400, seeds: tuple[int, .
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What stays of every document without its repeated 400-byte strings."""
-    return without_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text")
+    """What stays of every document without its repeated 400-byte strings, the text included."""
+    return without_repeats(read_table(spark, tables_dir, "documents"))
