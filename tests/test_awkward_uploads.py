@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storelens.functions.dates import iso_date
 from storelens.functions.numeric import money_mean, money_sum
 from storelens.operators.breakdowns import group_impacts
-from storelens.plans import live, reports, uploads
+from storelens.plans import ingest, live, reports
 from storelens.sources import landed
 
 DAY = dt.datetime(2024, 1, 1)
@@ -83,14 +83,15 @@ def test_ingest_keeps_every_table_and_the_newest_version(spark, tmp_path):
     good = b"region,sales\nWest,1\nEast,2\n"
     one = listing(spark, tmp_path / "one", [("u/a b.csv", 5, good), ("u/a_b.csv", 5, good), ("u/c.csv", 9, good)])
     out = str(tmp_path / "out")
-    assert uploads.ingest_uploaded_files(spark, one, out).count() == 3
+    assert ingest.ingest_uploaded_files(spark, one, out).count() == 3
     listing(spark, tmp_path / "one", [("u/c.csv", 1, b"region,sales\nOld,1\n"), ("u/c.csv", 9, good)])
-    late = uploads.ingest_uploaded_files(spark, one, out).collect()
+    late = ingest.ingest_uploaded_files(spark, one, out).collect()
     assert sorted((r.modified_at.day, r.is_current) for r in late) == [(2, False), (10, True)]
-    data = spark.read.parquet(f"{out}/source=*/data")
-    assert data.select("dataset_id").distinct().count() == 3 and data.where("value = 'Old'").count() == 0
+    listed = ingest.read_manifest(spark, ingest.store_of(spark, one, out)).where("table_folder IS NOT NULL").collect()
+    assert sorted(r.path for r in listed) == ["u/a b.csv", "u/a_b.csv", "u/c.csv"] and len({r.table_folder for r in listed}) == 3
+    assert all(r.modified_at.day in (6, 10) for r in listed)
     other = listing(spark, tmp_path / "two", [("v/d.csv", 1, good)])
-    assert [r.path for r in uploads.ingest_uploaded_files(spark, other, out).collect()] == ["v/d.csv"]
+    assert [r.path for r in ingest.ingest_uploaded_files(spark, other, out).collect()] == ["v/d.csv"]
 
 
 def test_stream_without_a_matching_row_reports_zeros(spark, sf001, tmp_path):
