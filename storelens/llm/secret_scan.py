@@ -7,6 +7,8 @@ from documentation; any other is live. All of it is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,21 @@ PATTERNS = {
     "owned": ("[A-Za-z0-9_+=-]{20,}", 0, 20),
 }
 BASE = ("assign", "access", "hex")
+SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+
+
+#: Lists are worked on in pieces of this length: each append copies a list, and a text may have any number of matches.
+PIECE = 128
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once, however often a function inside refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_pieces(values: Column) -> Column:
+    last = F.greatest(F.size(values) - 1, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), F.floor(last / PIECE).cast("int")), lambda i: F.slice(values, i * PIECE + 1, PIECE))
 
 
 def _spans(kind: str) -> Column:
@@ -29,22 +46,41 @@ def _spans(kind: str) -> Column:
     text = F.col("text")
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    # Before each match lie the pieces between matches, and the matches before it.
-    pieces = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)).alias("gap"),
-                          matches.alias("match"), values.alias("value"))
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    found = F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda seen, p: F.struct(
+    # Before each match lie the gaps between matches, and the matches before it.
+    parts = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)).alias("gap"),
+                         matches.alias("match"), values.alias("value"))
+    empty = F.array().cast(SPANS)
+
+    def span(start: Column, end: Column, value: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(list(PATTERNS).index(kind)).alias("kind"), end.alias("end"), value.alias("value"))
+
+    def within(piece: Column) -> Column:
+        """Length of a piece, and its spans counted from its start."""
+        return F.aggregate(piece, F.struct(F.lit(0).alias("at"), empty.alias("spans")), lambda seen, p: F.struct(
             (seen["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("at"),
-            F.when(F.length(p["value"]) >= least, F.concat(seen["spans"], F.array(F.struct(
-                (seen["at"] + F.length(p["gap"])).alias("start"), F.lit(list(PATTERNS).index(kind)).alias("kind"),
-                (seen["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("end"), p["value"].alias("value")))))
-            .otherwise(seen["spans"]).alias("spans")),
-        lambda seen: seen["spans"])
+            F.when(F.length(p["value"]) >= least, F.concat(seen["spans"], F.array(span(
+                seen["at"] + F.length(p["gap"]), seen["at"] + F.length(p["gap"]) + F.length(p["match"]), p["value"]))))
+            .otherwise(seen["spans"]).alias("spans")))
+
+    found = F.aggregate(
+        F.transform(_with(parts, _in_pieces), within),
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("groups")),
+        lambda seen, piece: F.struct((seen["at"] + piece["at"]).alias("at"), F.concat(seen["groups"], F.array(F.transform(
+            piece["spans"], lambda s: span(seen["at"] + s["start"], seen["at"] + s["end"], s["value"])))).alias("groups")),
+        lambda seen: F.flatten(seen["groups"]))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
+def _clear_of(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others."""
+    blocks = F.transform(_in_pieces(others), lambda piece: F.struct(
+        F.coalesce(F.array_min(F.transform(piece, lambda s: s["start"])), F.lit(0)).alias("first"),
+        F.coalesce(F.array_max(F.transform(piece, lambda s: s["end"])), F.lit(0)).alias("last"), piece.alias("spans")))
+    overlap = lambda s, b: (b["start"] < s["end"]) & (s["start"] < b["end"])
+    return _with(blocks, lambda known: F.filter(spans, lambda s: ~F.exists(
+        known, lambda b: (b["first"] < s["end"]) & (s["start"] < b["last"]) & F.exists(b["spans"], lambda o: overlap(s, o)))))
+
+
 def _random_looking(value: Column) -> Column:
     return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9].*[0-9].*[0-9]")
 
@@ -76,11 +112,10 @@ def find_secrets(documents: DataFrame, folder: str, copied_by: int = 3, repeated
                              F.xxhash64("text").alias("content"),
                              F.coalesce(spans, F.array()).alias("all"))
     base = F.filter("all", lambda s: s["kind"] < owned)
-    extra = F.filter("all", lambda s: (s["kind"] == owned) & _random_looking(s["value"]) & ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    hashed = F.transform(F.concat("base", extra), lambda s: F.struct(
-        s["start"], s["kind"], s["end"], F.xxhash64(s["value"]).alias("value")))
-    found = stored(found.withColumn("base", base).select("doc_id", "row", "owner", "content", hashed.alias("spans")), f"{folder}/spans")
+    tokens = F.filter("all", lambda s: (s["kind"] == owned) & _random_looking(s["value"]))
+    hashed = _with(base, lambda known: F.transform(F.concat(known, _clear_of(tokens, known)), lambda s: F.struct(
+        s["start"], s["kind"], s["end"], F.xxhash64(s["value"]).alias("value"))))
+    found = stored(found.select("doc_id", "row", "owner", "content", hashed.alias("spans")), f"{folder}/spans")
 
     values = found.select("row", "owner", "content", F.explode("spans").alias("span"))
     spread = values.groupBy(F.col("span.value").alias("value")).agg(
