@@ -24,7 +24,7 @@ def live_kpis(spark: SparkSession, tables_dir: str, category="All", region="All"
                                       _filters(category, region, year, profit), once=once)
     if once:
         query.awaitTermination()
-    return spark.read.parquet(f"{state}/current")
+    return live.read_snapshot(spark, state)
 
 
 def live_breakdowns(spark: SparkSession, tables_dir: str, category="All", region="All", year="All",
@@ -34,7 +34,7 @@ def live_breakdowns(spark: SparkSession, tables_dir: str, category="All", region
                                             _filters(category, region, year, profit), once=once)
     if once:
         query.awaitTermination()
-    return spark.read.parquet(f"{state}/current")
+    return live.read_snapshot(spark, state)
 
 
 def current_order_lines(spark: SparkSession, tables_dir: str, state_root: str | None = None, once: bool = True) -> DataFrame:

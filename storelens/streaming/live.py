@@ -7,9 +7,11 @@ folds them into running totals stored as one partition per batch id:
 
 Re-running a batch after a failure rewrites its own partition from the same inputs,
 so every write is idempotent by batch id, and the streaming checkpoint guarantees no
-landed file is read twice. Exact distinct counts keep the distinct keys seen so far
-(new keys per batch, found by an anti-join against earlier batches); the count is
-the row count of that key table. The latest snapshot is rewritten after every batch.
+landed file is read twice. Exact distinct counts keep the distinct keys seen so far and
+add the number of new ones; finding them reads the known keys once, without shuffling them.
+
+Every batch ends with a snapshot of its own, one file, and readers take the latest. So they
+find a whole snapshot at any moment, and a batch that is repeated after it changes nothing.
 """
 
 from __future__ import annotations
@@ -34,10 +36,27 @@ SUM_DECIMAL = "decimal(38,6)"
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:  # any other fault must not pass for an empty history
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
+def _publish(snapshot: DataFrame, state_dir: str, batch_id: int) -> None:
+    snapshot.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/snapshots/batch={batch_id}")
+
+
+def _is_published(spark: SparkSession, state_dir: str, batch_id: int) -> bool:
+    return _read_or_none(spark, f"{state_dir}/snapshots/batch={batch_id}") is not None
+
+
+def read_snapshot(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The result after the latest complete batch."""
+    snapshots = spark.read.parquet(f"{state_dir}/snapshots")
+    latest = snapshots.agg(F.max("batch")).first()[0]
+    return snapshots.where(F.col("batch") == latest).drop("batch")
+
+
 def _before(table: DataFrame | None, batch_id: int) -> DataFrame | None:
     """Rows of the latest batch partition older than ``batch_id``."""
     if table is None:
@@ -67,7 +86,7 @@ def state_dir_for(root: str, source: str, filters: dict) -> str:
 
 
 MONEY_SUMS = ["sales", "profit", "discount_sum"]
-PARTIAL_SUMS = [*MONEY_SUMS, *(f"{name}_rest" for name in MONEY_SUMS), "quantity", "discount_n", "delay_sum", "delay_n", "rows"]
+PARTIAL_SUMS = [*MONEY_SUMS, *(f"{name}_rest" for name in MONEY_SUMS), "quantity", "discount_n", "delay_sum", "delay_n", "rows", "n_orders", "n_customers"]
 
 
 def _split_sum(column: str, name: str) -> list[Column]:
@@ -92,41 +111,46 @@ def kpi_partial(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-def _kpi_snapshot(totals: DataFrame, n_orders: int, n_customers: int) -> DataFrame:
+def _kpi_snapshot(totals: DataFrame) -> DataFrame:
     k = totals.select(
         _total("sales").alias("total_sales"), _total("profit").alias("total_profit"),
-        F.col("quantity").alias("total_quantity"), F.lit(n_orders).cast("long").alias("n_orders"),
-        F.lit(n_customers).cast("long").alias("n_customers"),
-        F.when(F.lit(n_orders) > 0, _total("sales") / F.lit(n_orders)).otherwise(0.0)
-        .alias("sales_per_order"),
+        F.col("quantity").alias("total_quantity"), "n_orders", "n_customers",
+        F.when(F.col("n_orders") > 0, _total("sales") / F.col("n_orders")).otherwise(0.0).alias("sales_per_order"),
         F.try_divide(_total("discount_sum"), F.col("discount_n").cast("double")).alias("mean_discount"),
         F.try_divide(F.col("delay_sum").cast("double"), F.col("delay_n").cast("double")).alias("mean_delay_days"))
     return k.withColumn("findings", insight_rules(k))
 
 
+def count_new_keys(rows: DataFrame, key: str, path: str, batch_id: int) -> int:
+    """Store the keys that no earlier batch had, and return their number."""
+    spark = rows.sparkSession
+    fresh = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    known = _read_or_none(spark, path)
+    if known is not None:
+        # The few keys of the batch go to the many known ones, not the other way round.
+        repeated = known.where(F.col("batch_id") < batch_id).select(key).join(fresh, key, "left_semi")
+        fresh = fresh.join(repeated, key, "left_anti")
+    _write_batch(fresh, path, batch_id)
+    stored = _read_or_none(spark, path)
+    return 0 if stored is None else stored.where(F.col("batch_id") == batch_id).count()
+
+
 def kpi_batch_handler(state_dir: str, filters: dict):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if _is_published(spark, state_dir, batch_id):
+            return
         rows = filter_dashboard(nan_to_null_columns(batch), **filters).persist()
-        partial = kpi_partial(rows)
+        counts = {name: count_new_keys(rows, key, f"{state_dir}/keys_{key}", batch_id)
+                  for name, key in (("n_orders", "order_id"), ("n_customers", "customer_id"))}
+        partial = kpi_partial(rows).withColumns({name: F.lit(n).cast("long") for name, n in counts.items()})
         base = _before(_read_or_none(spark, f"{state_dir}/totals"), batch_id)
         totals = partial if base is None else base.unionByName(partial).agg(
             *[F.sum(c).alias(c) for c in PARTIAL_SUMS])
         _write_batch(totals, f"{state_dir}/totals", batch_id)
-        counts = {}
-        for key in ("order_id", "customer_id"):
-            path = f"{state_dir}/keys_{key}"
-            seen = _read_or_none(spark, path)
-            fresh = rows.select(key).where(F.col(key).isNotNull()).distinct()
-            if seen is not None:
-                fresh = fresh.join(seen.where(F.col("batch_id") < batch_id).select(key), key, "left_anti")
-            _write_batch(fresh, path, batch_id)
-            known = _read_or_none(spark, path)
-            counts[key] = 0 if known is None else known.where(F.col("batch_id") <= batch_id).count()
         rows.unpersist()
         current = spark.read.parquet(f"{state_dir}/totals").where(F.col("batch_id") == batch_id)
-        _kpi_snapshot(current, counts["order_id"], counts["customer_id"]).write.mode("overwrite").parquet(
-            f"{state_dir}/current")
+        _publish(_kpi_snapshot(current), state_dir, batch_id)
     return handle
 
 
@@ -162,6 +186,8 @@ def _breakdown_snapshot(totals: DataFrame, top: int = 5) -> DataFrame:
 def breakdown_batch_handler(state_dir: str, filters: dict):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if _is_published(spark, state_dir, batch_id):
+            return
         partial = breakdown_partial(filter_dashboard(nan_to_null_columns(batch), **filters))
         base = _before(_read_or_none(spark, f"{state_dir}/totals"), batch_id)
         totals = partial if base is None else base.unionByName(partial).groupBy("dimension", "label").agg(
@@ -169,7 +195,7 @@ def breakdown_batch_handler(state_dir: str, filters: dict):
         _write_batch(totals, f"{state_dir}/totals", batch_id)
         written = _read_or_none(spark, f"{state_dir}/totals")
         current = totals if written is None else written.where(F.col("batch_id") == batch_id).drop("batch_id")
-        _breakdown_snapshot(current).write.mode("overwrite").parquet(f"{state_dir}/current")
+        _publish(_breakdown_snapshot(current), state_dir, batch_id)
     return handle
 
 

@@ -34,7 +34,7 @@ def test_live_kpis_equal_batch_and_resume(spark, landing, tmp_path):
     query.awaitTermination()
     seen = _land_all(spark, folder)
     expected = kpis.overall_kpis(filter_dashboard(order_lines_like(seen), region="West")).first()
-    got = spark.read.parquet(f"{state}/current").first()
+    got = live.read_snapshot(spark, state).first()
     for c in kpis.SALES_KPI_COLUMNS:
         assert got[c] == pytest.approx(expected[c]), c
 
@@ -43,7 +43,7 @@ def test_live_kpis_equal_batch_and_resume(spark, landing, tmp_path):
     query.awaitTermination()
     everything = _land_all(spark, folder)
     expected = kpis.overall_kpis(filter_dashboard(order_lines_like(everything), region="West")).first()
-    got = spark.read.parquet(f"{state}/current").first()
+    got = live.read_snapshot(spark, state).first()
     for c in kpis.SALES_KPI_COLUMNS:
         assert got[c] == pytest.approx(expected[c]), c
     overall = kpis.overall_kpis(filter_dashboard(order_lines_like(everything), region="West"))
@@ -59,7 +59,7 @@ def test_live_breakdowns_equal_batch(spark, landing, tmp_path):
     folder, _ = landing
     query, state = live.run_live_breakdowns(spark, str(folder / "batch*"), str(tmp_path / "state2"))
     query.awaitTermination()
-    got = {(r.dimension, r.label): (r.sales, r.rank) for r in spark.read.parquet(f"{state}/current").collect()}
+    got = {(r.dimension, r.label): (r.sales, r.rank) for r in live.read_snapshot(spark, state).collect()}
     lines = order_lines_like(_land_all(spark, folder))
     by_cat = {r.category: r.s for r in lines.where(F.col("category").isNotNull()).groupBy("category")
               .agg(F.sum("sales").alias("s")).collect()}
@@ -80,7 +80,23 @@ def test_huge_and_tiny_sales_keep_the_streams_running(spark, sf001, tmp_path):
     expected = spark.read.parquet(str(tmp_path / "landing" / "one")).agg(F.sum("sales")).first()[0]
     query, state = live.run_live_kpis(spark, str(tmp_path / "landing" / "*"), str(tmp_path / "kpis"))
     query.awaitTermination()
-    assert spark.read.parquet(f"{state}/current").first().total_sales == pytest.approx(expected)
+    assert live.read_snapshot(spark, state).first().total_sales == pytest.approx(expected)
     query, state = live.run_live_breakdowns(spark, str(tmp_path / "landing" / "*"), str(tmp_path / "groups"))
     query.awaitTermination()
-    assert spark.read.parquet(f"{state}/current").where("dimension = 'category'").first().sales == pytest.approx(expected)
+    assert live.read_snapshot(spark, state).where("dimension = 'category'").first().sales == pytest.approx(expected)
+
+
+def test_a_repeated_batch_changes_nothing_and_keys_count_once(spark, sf001, tmp_path):
+    lines, state = raw_order_lines(spark, sf001), str(tmp_path / "state")
+    handle = live.kpi_batch_handler(state, {})
+    first, second = lines.where("row_id % 2 = 0"), lines.where("row_id % 3 = 0")
+    handle(first, 0)
+    handle(second, 1)
+    expected = first.unionByName(second).select("order_id").distinct().where("order_id IS NOT NULL").count()
+    files = live.read_snapshot(spark, state).inputFiles()
+    handle(second, 1)
+    assert live.read_snapshot(spark, state).first().n_orders == expected and live.read_snapshot(spark, state).inputFiles() == files
+    # A stop between the totals and the snapshot: the batch runs again from the same base.
+    live._write_batch(live.kpi_partial(second).withColumns({"n_orders": F.lit(99), "n_customers": F.lit(99)}), f"{state}/totals", 2)
+    handle(second, 2)
+    assert live.read_snapshot(spark, state).first().n_orders == expected
