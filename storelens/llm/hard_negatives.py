@@ -7,12 +7,14 @@ multiplications would give. Going from the highest plane to the lowest, doubling
 and adding the next lookups gives the exact inner product.
 
 Candidates are packed in blocks and every block meets every batch of anchors, first those of
-the anchor's own label for its positives, then all others for the negatives.
+the anchor's own label for its positives, then all others for the negatives. A task takes the
+blocks of a batch one after another and keeps only the best so far, so what it passes on
+doesn't grow with the number of blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,35 +46,26 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
 
 def inner_products(planes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """(row, anchor): exact products of all rows, given as bit planes, with all anchors."""
-    small = int(np.abs(anchors).sum(axis=1).max(initial=0)) << len(planes) < 1 << 31
-    sums = subset_sums(anchors.astype(np.int32 if small else np.int64))
-    total = np.zeros((planes.shape[1], len(anchors)), sums.dtype)
+    reach = int(np.abs(anchors).sum(axis=1).max(initial=0))  # of the sums over one plane; short numbers add up faster
+    sums = subset_sums(anchors.astype(np.int16 if reach < 1 << 15 else np.int32 if reach < 1 << 31 else np.int64))
+    total = np.zeros((planes.shape[1], len(anchors)), np.int32 if reach << len(planes) < 1 << 31 else np.int64)
+    part, found = (np.empty(total.shape, sums.dtype) for _ in range(2))
     for plane, columns in enumerate(planes):
-        total += total
+        part[:] = 0
         for group, subsets in enumerate(columns.T):
-            if plane:
-                total += sums[group][subsets]
-            else:  # the highest bit of a negative number counts below zero
-                total -= sums[group][subsets]
+            part += np.take(sums[group], subsets, axis=0, out=found, mode="clip")
+        total += total
+        if plane:
+            total += part
+        else:  # the highest bit of a negative number counts below zero
+            total -= part
     return total
 
 
-def highest(scores: np.ndarray, ids: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(column, row) of the k highest allowed scores of each column, ties by smaller id."""
-    scores = np.where(allowed, scores, np.iinfo(scores.dtype).min)
-    if len(scores) > k:
-        allowed = allowed & (scores >= np.partition(scores, -k, axis=0)[-k])
-    column, row = np.nonzero(allowed.T)
-    order = np.lexsort((ids[row], -scores[row, column].astype(np.int64), column))
-    column, row = column[order], row[order]
-    keep = np.arange(len(column)) - np.searchsorted(column, column) < k
-    return column[keep], row[keep]
-
-
-def _fields(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(ids, labels, vectors) of collected rows."""
+def _fields(rows: pa.StructArray) -> list[np.ndarray]:
+    """Ids, labels and vectors of collected rows."""
     ids, labels, vectors = rows.flatten()[:3]
-    return ids.to_numpy(), labels.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
+    return [ids.to_numpy(), labels.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)]
 
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,48 +78,121 @@ def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([planes.tobytes()], pa.binary())], ["block", "ids", "labels", "planes", "bits"])
 
 
-def _meetings(batches: Iterable[pa.RecordBatch], same: bool) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
-    """(anchor ids, their positives, candidate ids, scores) per block, batch of anchors and label of these.
+class Nearest:
+    """The k best candidates so far of each wanted list; an anchor may want several lists.
 
-    The candidates are those of the anchors' label if `same`, else all others.
+    List i belongs to anchor `owner[i]` (ascending) and takes scores from `low[i]` to `high[i]`, of the
+    anchor's own label if `same`, else of all others. Ties go to the smaller id.
     """
+
+    #: Scores are computed for so many rows and anchors at once, and sorted in when so many have gathered.
+    ROWS, ANCHORS, PENDING = 1024, 256, 50_000
+
+    def __init__(self, keys: np.ndarray, labels: np.ndarray, vectors: np.ndarray, owner: np.ndarray, low: np.ndarray, high: np.ndarray,
+                 k: int, same: bool) -> None:
+        self.keys, self.labels, self.vectors, self.k, self.same = keys, labels, vectors, k, same
+        self.low, self.high, self.last = low.copy(), high, np.full(len(low), np.iinfo(np.int64).max)
+        self.lists, self.first = np.bincount(owner, minlength=len(keys)), np.searchsorted(owner, np.arange(len(keys)))
+        self.found, self.pending = [np.zeros(0, np.int64)] * 3, []
+        self._bounds()
+
+    def _bounds(self) -> None:
+        """The scores that any list of an anchor still takes."""
+        self.lowest, self.highest = np.full(len(self.keys), np.iinfo(np.int64).max), np.full(len(self.keys), np.iinfo(np.int64).min)
+        owner = np.repeat(np.arange(len(self.keys)), self.lists)
+        np.minimum.at(self.lowest, owner, self.low)
+        np.maximum.at(self.highest, owner, self.high)
+
+    def meet(self, ids: np.ndarray, labels: np.ndarray, planes: np.ndarray) -> None:
+        pairs = [(np.arange(len(self.keys)), np.arange(len(ids)))]
+        if self.same:
+            pairs = [(np.flatnonzero(self.labels == label), np.flatnonzero(labels == label)) for label in np.unique(self.labels)]
+        for anchors, rows in pairs:
+            for part in (anchors[a:a + self.ANCHORS] for a in range(0, len(anchors), self.ANCHORS)):
+                for near in (rows[r:r + self.ROWS] for r in range(0, len(rows), self.ROWS)):
+                    self._score(part, ids[near], labels[near], planes[:, near])
+
+    def _score(self, anchors: np.ndarray, ids: np.ndarray, labels: np.ndarray, planes: np.ndarray) -> None:
+        scores = inner_products(planes, self.vectors[anchors])
+        limits = np.iinfo(scores.dtype)
+        low, high = (np.clip(x[anchors], limits.min, limits.max).astype(scores.dtype) for x in (self.lowest, self.highest))
+        fit = (scores >= low) & (scores <= high)
+        if not self.same:
+            fit &= labels[:, None] != self.labels[anchors]
+        row, anchor = np.nonzero(fit)
+        self._add(anchors[anchor], ids[row], scores[row, anchor].astype(np.int64))
+
+    def _add(self, anchor: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        times = self.lists[anchor]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        wanted, ids, scores, own = np.repeat(self.first[anchor], times) + nth, np.repeat(ids, times), np.repeat(scores, times), np.repeat(self.keys[anchor], times)
+        low = self.low[wanted]
+        keep = (ids != own) & (scores <= self.high[wanted]) & ((scores > low) | ((scores == low) & (ids < self.last[wanted])))
+        self.pending.append((wanted[keep], ids[keep], scores[keep]))
+        if sum(len(x[0]) for x in self.pending) > self.PENDING:
+            self.best()
+
+    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(list, id, score) of what is best so far, list by list and best first."""
+        wanted, ids, scores = (np.concatenate(x) for x in zip(self.found, *self.pending))
+        order = np.lexsort((ids, -scores, wanted))
+        wanted, ids, scores = wanted[order], ids[order], scores[order]
+        place = np.arange(len(wanted)) - np.searchsorted(wanted, wanted)
+        full = place == self.k - 1
+        self.low[wanted[full]], self.last[wanted[full]] = scores[full], ids[full]
+        keep = place < self.k
+        self.found, self.pending = [wanted[keep], ids[keep], scores[keep]], []
+        self._bounds()
+        return self.found
+
+
+def _searches(batches: Iterable[pa.RecordBatch], start: Callable[[pa.Array], Nearest]) -> Iterator[tuple[pa.Array, Nearest]]:
+    """(anchors, what they found) for each batch of anchors, which comes before the blocks that it meets."""
+    anchors = search = None
     for batch in batches:
         for row in range(batch.num_rows):
-            ids, labels = (batch.column(name)[row].values.to_numpy() for name in ("ids", "labels"))
-            bits = np.frombuffer(batch.column("bits")[row].as_py(), np.uint8).reshape(batch.column("planes")[row].as_py(), len(ids), -1)
-            anchors = batch.column("anchors")[row].values
-            keys, own, vectors = _fields(anchors)
-            positives = anchors.flatten()[3] if anchors.type.num_fields > 3 else keys
-            for label in np.unique(own):
-                mine, theirs = np.flatnonzero(own == label), np.flatnonzero((labels == label) == same)
-                if len(theirs):
-                    yield (keys[mine], positives.take(pa.array(mine)) if anchors.type.num_fields > 3 else None, ids[theirs],
-                           inner_products(bits[:, theirs], vectors[mine]))
+            if batch.column("anchors")[row].is_valid:
+                if search:
+                    yield anchors, search
+                anchors = batch.column("anchors")[row].values
+                search = start(anchors)
+            else:
+                ids, labels = (batch.column(name)[row].values.to_numpy() for name in ("ids", "labels"))
+                bits = np.frombuffer(batch.column("bits")[row].as_py(), np.uint8)
+                search.meet(ids, labels, bits.reshape(batch.column("planes")[row].as_py(), len(ids), -1))
+    if search:
+        yield anchors, search
 
 
 def _positives(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for keys, _, ids, scores in _meetings(batches, same=True):
-        column, row = highest(scores, ids, ids[:, None] != keys, k)
+    def start(anchors: pa.StructArray) -> Nearest:
+        every, limits = np.arange(len(anchors)), np.iinfo(np.int64)
+        return Nearest(*_fields(anchors), every, np.full(len(every), limits.min), np.full(len(every), limits.max), k, same=True)
+
+    for _, search in _searches(batches, start):
+        anchor, ids, scores = search.best()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[column]), pa.array(ids[row]), pa.array(scores[row, column].astype(np.int64))],
-            ["anchor_id", "positive_id", "positive_score"])
+            [pa.array(search.keys[anchor]), pa.array(ids), pa.array(scores)], ["anchor_id", "positive_id", "positive_score"])
 
 
 def _negatives(batches: Iterable[pa.RecordBatch], k: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for keys, positives, ids, scores in _meetings(batches, same=False):
-        owner = np.repeat(np.arange(len(keys)), positives.value_lengths().to_numpy())
-        positive, best = (x.to_numpy() for x in positives.flatten().flatten())
-        for start in range(0, len(owner), len(keys)):  # as many at a time as there are anchors
-            part = slice(start, start + len(keys))
-            found = scores[:, owner[part]].astype(np.int64)
-            column, row = highest(found, ids, (100 * found >= percent * best[part]) & (found <= best[part]), k)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (keys[owner[part]][column], positive[part][column], ids[row], best[part][column], found[row, column])],
-                ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"])
+    def start(anchors: pa.StructArray) -> Nearest:
+        positives = anchors.flatten()[3]
+        best = positives.flatten().flatten()[1].to_numpy()
+        owner = np.repeat(np.arange(len(anchors)), positives.value_lengths().to_numpy())
+        return Nearest(*_fields(anchors), owner, -(-percent * best // 100), best, k, same=False)
+
+    for anchors, search in _searches(batches, start):
+        positive, best = (x.to_numpy() for x in anchors.flatten()[3].flatten().flatten())
+        wanted, ids, scores = search.best()
+        keys = np.repeat(search.keys, search.lists)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (keys[wanted], positive[wanted], ids, best[wanted], scores)],
+            ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"])
 
 
 def hard_negatives(vectors: DataFrame, anchor_every: int = 100, positives: int = 5, negatives: int = 5, percent: int = 80,
-                   scale: int = 256, block_rows: int = 2048) -> DataFrame:
+                   scale: int = 256, block_rows: int = 8192, batch_anchors: int = 2048) -> DataFrame:
     """For each anchor and positive, the nearest rows of other labels that score no better than the positive.
 
     Returns anchor_id, positive_id, rank, negative_id, positive_score, negative_score. Anchors are
@@ -161,11 +227,16 @@ def hard_negatives(vectors: DataFrame, anchor_every: int = 100, positives: int =
     packed = stored(packed.mapInArrow(_packed, "block int, ids array<long>, labels array<long>, planes long, bits binary"), f"{folder}/blocks")
 
     def meeting(anchors: DataFrame) -> DataFrame:
-        """Every batch of anchors with every block."""
-        batch = draw(1 + common["count"] // (anchor_every * 256))
-        batches = anchors.groupBy(batch.alias("batch")).agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
-        spread = batches.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        return spread.join(packed, "block").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block", "batch")
+        """Every batch of anchors with every block. A batch is split over as many slots as keep all tasks busy."""
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        batches = 1 + common["count"] // (anchor_every * batch_anchors)
+        stripes = min(blocks, -(-tasks // batches))
+        grouped = anchors.groupBy(draw(batches).alias("batch")).agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
+        grouped = stored(grouped, f"{folder}/batches-{len(anchors.columns)}")
+        first = grouped.select("batch", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias("stripe"), F.lit(-1).alias("block"), "anchors")
+        spread = packed.crossJoin(F.broadcast(grouped.select("batch"))).withColumn("stripe", F.col("block") % stripes)
+        return first.unionByName(spread, allowMissingColumns=True).repartition(tasks, "batch", "stripe").sortWithinPartitions(
+            "batch", "stripe", "block")
 
     anchors = rows.where(F.col("vec_id") % anchor_every == 0)
     near = meeting(anchors).mapInArrow(lambda b: _positives(b, positives), "anchor_id long, positive_id long, positive_score long")

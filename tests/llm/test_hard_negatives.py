@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from storelens.llm.hard_negatives import bit_planes, hard_negatives, inner_products
+from storelens.llm.hard_negatives import Nearest, bit_planes, hard_negatives, inner_products
 
 SCHEMA = "vec_id long, label int, embedding array<double>, block long, rank string"
 
@@ -46,3 +46,15 @@ def test_negatives_match_plain_loops(spark):
 def test_no_rows_give_no_negatives(spark):
     assert hard_negatives(spark.createDataFrame([], SCHEMA)).count() == 0
     assert hard_negatives(spark.createDataFrame([(0, 1, [1.0], 1, "")], SCHEMA)).count() == 0
+
+
+def test_a_task_passes_on_only_the_best_of_all_its_blocks():
+    draw = np.random.default_rng(7)
+    rows, anchors = draw.integers(-90, 91, (600, 16)), draw.integers(-90, 91, (3, 16))
+    every, limits = np.arange(3), np.iinfo(np.int64)
+    search = Nearest(-1 - every, np.zeros(3, np.int64), anchors, every, np.full(3, limits.min), np.full(3, limits.max), 4, same=False)
+    for part in np.array_split(np.arange(600), 12):
+        search.meet(part, np.ones(len(part), np.int64), bit_planes(rows[part]))
+    wanted, ids, scores = search.best()
+    exact = rows @ anchors.T
+    assert list(zip(wanted, ids, scores)) == [(a, k, exact[k, a]) for a in every for k in np.lexsort((np.arange(600), -exact[:, a]))[:4]]
