@@ -15,7 +15,7 @@ from storelens.functions.numeric import money_mean, money_sum, numeric_columns,
 from storelens.functions.roles import dashboard_roles
 from storelens.operators.filters import role_date
 from storelens.operators.correlation import first_top_pair, pair_summary, strongest_pair
-from storelens.operators.profiling import missing_in_row, row_groups
+from storelens.operators.profiling import extra_copies, missing_cells_expr
 
 
 def _fired(rules: list) -> F.Column:
@@ -63,16 +63,12 @@ def kpi_recommendations(kpis: DataFrame, keys: list[str] = ["category"]) -> Data
 
 
 def _table_facts(df: DataFrame) -> dict:
-    """Whole-table summaries shared by the generic findings, from three aggregates:
-    distinct-row groups (rows, copies, missing cells), column pairs with the first
-    numeric mean, and value counts of the first text column."""
+    """Whole-table summaries shared by the generic findings: rows, copies and missing cells,
+    column pairs with the first numeric mean, and value counts of the first text column."""
     nums = numeric_columns(df)
     text = string_columns(df)
-    stats = row_groups(df).agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("dups"),
-        F.coalesce(F.sum(F.col("_n") * missing_in_row(df)), F.lit(0)).cast("long").alias("missing")).first()
-    facts = {"rows": stats["rows"], "dups": stats["dups"], "missing": stats["missing"],
+    stats = df.agg(F.count(F.lit(1)).alias("rows"), missing_cells_expr(df).alias("missing")).crossJoin(extra_copies(df)).first()
+    facts = {"rows": stats["rows"], "dups": stats["duplicate_rows"], "missing": stats["missing"],
              "columns": len(df.columns), "nums": nums, "text": text}
     extra = {"mean_first": money_mean(F.col(f"`{nums[0]}`"))} if nums else {}
     pairs, extras = pair_summary(df, extra)

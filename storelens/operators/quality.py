@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from storelens.functions.numeric import is_missing, numeric_columns, pct, string_columns
 from storelens.functions.quantiles import long_numeric, quantile_table
-from storelens.operators.profiling import row_groups, text_value_stats, value_counts
+from storelens.operators.profiling import extra_copies, repeated_rows, text_value_stats, value_counts
 
 # Reference SQL for duplicate_summary (exact copies; NULLs compare equal).
 DUPLICATE_SUMMARY_SQL = """
@@ -65,8 +65,7 @@ ISSUE_ORDER = ["mixed_types", "dates_as_text", "whitespace_padding", "inconsiste
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
-    g = row_groups(df).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
-                           F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
+    g = df.agg(F.count(F.lit(1)).alias("n_rows")).crossJoin(extra_copies(df))
     return g.select("n_rows", "duplicate_rows",
                     pct(F.col("duplicate_rows").cast("double"), F.col("n_rows").cast("double"), 2)
                     .alias("duplicate_pct"))
@@ -75,11 +74,11 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every occurrence of every repeated row, with its number of copies.
 
-    Repeated rows are found by one all-column aggregate and joined back null-safely;
+    Repeated rows are found first and joined back null-safely;
     adaptive execution splits a hot group of copies across tasks in that join.
     """
     keep = keep or df.columns
-    reps = row_groups(df).where(F.col("_n") > 1).alias("r")
+    reps = repeated_rows(df).alias("r")
     rows = df.alias("l")
     cond = [F.col(f"l.`{c}`").eqNullSafe(F.col(f"r.`{c}`")) for c in df.columns]
     joined = rows.join(reps, cond, "inner")
@@ -238,12 +237,8 @@ def _grade(score: float) -> str:
 def quality_parts(df: DataFrame) -> dict:
     """Small per-column and table summaries every quality result is assembled from."""
     cols = df.columns
-    stats = row_groups(df).agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("dups"),
-        *[F.coalesce(F.sum(F.when(is_missing(df, c), F.col("_n"))), F.lit(0)).cast("long").alias(f"m{i}")
-          for i, c in enumerate(cols)]).first()
-    n_rows, dups = stats["n_rows"], stats["dups"]
+    stats = df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    n_rows, dups = stats["n_rows"], extra_copies(df).first()["duplicate_rows"]
     missing = [(c, stats[f"m{i}"]) for i, c in enumerate(cols)]
     outliers = [r.asDict() for r in outlier_report(df, n_rows).collect()]
     pos = {c: i for i, c in enumerate(cols)}
