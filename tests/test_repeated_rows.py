@@ -28,3 +28,9 @@ def test_copies_are_counted_exactly(table):
     assert profiling.profile_overview(table).first().duplicate_rows == 3
     assert cleaning.drop_duplicate_rows(table).columns == table.columns and cleaning.drop_duplicate_rows(table).count() == 5
     assert quality.duplicate_summary(table.limit(0)).first().duplicate_rows == 0
+
+
+def test_cleaning_removes_copies_once(table):
+    cleaned, report = cleaning.auto_clean(table, key=None)
+    assert report["rows_after"] == cleaned.count() == 5
+    assert "Aggregate" not in cleaned._jdf.queryExecution().executedPlan().toString()
