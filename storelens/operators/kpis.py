@@ -125,20 +125,31 @@ def delay_days(lines: DataFrame) -> Column:
     return whole_days(day_first_date("order_date"), day_first_date("ship_date"))
 
 
-def _kpi_aggs(lines: DataFrame) -> list[Column]:
+def _sum_aggs(lines: DataFrame) -> list[Column]:
     delay = delay_days(lines)
     return [
         money_sum("sales").alias("total_sales"),
         money_sum("profit").alias("total_profit"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_customers"),
         money_mean("discount").alias("mean_discount"),
         F.try_divide(F.sum(delay).cast("double"), F.count(delay).cast("double")).alias(
             "mean_delay_days"),
     ]
 
 
+def _kpi_aggs(lines: DataFrame) -> list[Column]:
+    return [*_sum_aggs(lines), F.count_distinct("order_id").alias("n_orders"), F.count_distinct("customer_id").alias("n_customers")]
+
+
+def _distinct_counts(lines: DataFrame, by: str, column: str, name: str) -> DataFrame:
+    """Different values of ``column`` per value of ``by``, and over all lines with ``_overall`` 1."""
+    pairs = lines.where(F.col(column).isNotNull()).select(by, column).distinct()
+    each = pairs.groupBy(by).agg(F.count(F.lit(1)).alias(name)).withColumn("_overall", F.lit(0))
+    whole = pairs.select(column).distinct().agg(F.count(F.lit(1)).alias(name))
+    return each.where(F.col(by).isNotNull()).unionByName(
+        whole.select(F.lit(None).cast(lines.schema[by].dataType).alias(by), name, F.lit(1).alias("_overall")))
+
+
 def _finish_kpis(agg: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(
         *keys, "total_sales", "total_profit", "total_quantity", "n_orders", "n_customers",
@@ -150,11 +161,16 @@ def _finish_kpis(agg: DataFrame, keys: list[str]) -> DataFrame:
 def sales_kpis(lines: DataFrame, by: str = "category") -> DataFrame:
     """Headline KPIs per stored value of ``by`` plus one overall row with ``by`` NULL.
 
-    One scan: the per-group and overall rows come from one grouping-sets aggregate.
+    Orders and customers are counted one after the other, so no task holds the ids of both for
+    every group and for the whole table at once.
     """
     agg = (lines.groupingSets([[F.col(by)], []], F.col(by))
-           .agg(F.grouping(by).alias("_overall"), *_kpi_aggs(lines))
+           .agg(F.grouping(by).alias("_overall"), *_sum_aggs(lines))
            .where(F.col(by).isNotNull() | (F.col("_overall") == 1)))
+    for column, name in (("order_id", "n_orders"), ("customer_id", "n_customers")):
+        counts = _distinct_counts(lines, by, column, name).select(F.col(by).alias("_by"), F.col("_overall").alias("_whole"), name)
+        agg = agg.join(counts, F.col(by).eqNullSafe(F.col("_by")) & (F.col("_overall") == F.col("_whole")), "left").drop("_by", "_whole")
+        agg = agg.withColumn(name, F.coalesce(name, F.lit(0).cast("long")))
     return _finish_kpis(agg, [by])
 
 

@@ -58,3 +58,9 @@ def test_top_labels_are_limited_before_the_shuffle(spark):
     got = sorted((r.dimension, r.label, r["rank"]) for r in top.collect())
     assert got == [("item", "i12", 3), ("item", "i13", 1), ("item", "i6", 2)] + [("region", f"r{k}", None) for k in range(9)]
     assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_orders_and_customers_are_counted_apart(skewed):
+    plan = kpis.sales_kpis(skewed[0])._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert keys and not any("order_id" in line and "customer_id" in line for line in keys)
