@@ -30,6 +30,12 @@ def test_copies_are_counted_exactly(table):
     assert quality.duplicate_summary(table.limit(0)).first().duplicate_rows == 0
 
 
+def test_counting_copies_moves_no_whole_rows(table):
+    plan = profiling.extra_copies(table)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "hashpartitioning(first" not in plan
+    assert profiling.extra_copies(table.union(table)).first().duplicate_rows == 11
+
+
 def test_cleaning_removes_copies_once(table):
     cleaned, report = cleaning.auto_clean(table, key=None)
     assert report["rows_after"] == cleaned.count() == 5
