@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storelens.llm.decontamination import benchmark_hits, cut_benchmark_text, without_benchmark_text
 from storelens.llm.language_id import identify_language, letter_features, train_language_model
 from storelens.llm.near_duplicates import near_duplicates
-from storelens.llm.repeated_text import without_repeats
+from storelens.llm.repeated_text import _runs, without_repeats
 from storelens.llm.secret_scan import find_secrets
 from storelens.llm.storage import run_folder
 
@@ -145,3 +147,15 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates(none).count() == without_repeats(none).count() == benchmark_hits(none, items).count() == 0
     assert find_secrets(none, run_folder(spark, "secrets")).count() == 0
+
+
+def test_repeats_are_sought_in_bounded_memory():
+    text = np.random.default_rng(5).integers(97, 123, 1000, np.uint8).tobytes().decode()
+    batch = pa.RecordBatch.from_pydict({"row": list(range(4000)), "text": [text] * 4000})
+    tracemalloc.start()
+    try:
+        found = sum(runs.num_rows for runs in _runs([batch], 400, 128))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found >= 4000 and peak < 100e6
