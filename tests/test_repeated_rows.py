@@ -40,3 +40,11 @@ def test_cleaning_removes_copies_once(table):
     cleaned, report = cleaning.auto_clean(table, key=None)
     assert report["rows_after"] == cleaned.count() == 5
     assert "Aggregate" not in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_larger_tables_are_counted_in_more_tasks(table):
+    copies = profiling.extra_copies(table, rows_per_task=2)
+    plan = copies._jdf.queryExecution().executedPlan().toString()
+    spread = plan[plan.index("hashpartitioning(a#"):]
+    assert ", 4)" in spread.splitlines()[0] and "Aggregate" not in spread
+    assert copies.first().duplicate_rows == 3
