@@ -31,6 +31,8 @@ from storelens.sources.tables import read_table
 MAGIC = b"SLTOK1"
 FILE_IDS = 12_000_000
 MEMO_WORDS = 1_500_000
+#: Stands between words that are encoded together.
+_MARK = b"~"
 _ROWS = np.dtype([("doc", "<i8"), ("known", "u1"), ("ids", "<i8")])
 
 
@@ -53,6 +55,29 @@ class WordEncoder:
         largest = max(self.tokenizer.get_vocab_size(), end_id + 1)
         self.dtype = np.dtype("<u2" if largest <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
+        mark = _MARK.decode()
+        marks = self.tokenizer.encode(f"{mark} {mark}", add_special_tokens=False).ids
+        self.mark = marks[0] if len(marks) == 2 and marks[0] == marks[1] else None
+
+    def _remember(self, words: list[bytes]) -> None:
+        for k in range(0, len(words), 10_000):
+            part = words[k:k + 10_000]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.ids.update((w, np.array(f.ids, self.dtype).tobytes()) for w, f in zip(part, found))
+
+    def _remember_together(self, words: list[bytes]) -> None:
+        """Encode many words as one text with a mark after each, which takes less time than one by one."""
+        size = self.dtype.itemsize
+        for k in range(0, len(words), 10_000):
+            part = words[k:k + 10_000]
+            text = (b" " + _MARK + b" ").join([*part, b""]).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.flatnonzero(ids == self.mark) * size
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                self.ids.update((w, data[a:b]) for w, a, b in zip(part, [0, *(ends + size).tolist()], ends.tolist()))
+            else:
+                self._remember(part)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text and the end id, as bytes of `dtype`."""
@@ -60,10 +85,10 @@ class WordEncoder:
         new = set().union(*words)
         if len(self.ids) + len(new) > MEMO_WORDS:
             self.ids.clear()
-        new = list(new - self.ids.keys())
-        for k in range(0, len(new), 10_000):
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new[k:k + 10_000]], add_special_tokens=False)
-            self.ids.update((w, np.array(f.ids, self.dtype).tobytes()) for w, f in zip(new[k:k + 10_000], found))
+        new -= self.ids.keys()
+        alone = {w for w in new if self.mark is None or _MARK in w}
+        self._remember(list(alone))
+        self._remember_together(list(new - alone))
         known = self.ids.__getitem__
         return [b"".join(map(known, w)) + self.end for w in words]
 

@@ -13,7 +13,7 @@ from storelens.llm.chat_windows import chat_windows, read_windows
 from storelens.llm.multi_index import nearest_neighbours
 from storelens.llm.source_mixing import mixed_positions, schedule
 from storelens.llm.storage import open_file, run_folder
-from storelens.llm.token_archive import read_token_archive, tokenizer_file, write_token_archive
+from storelens.llm.token_archive import WordEncoder, read_token_archive, tokenizer_file, write_token_archive
 from storelens.llm.token_coder import decode_blocks, encode_blocks
 from storelens.llm.web_archive import read_web_archive, write_web_archive
 
@@ -109,6 +109,24 @@ def test_token_archive_equals_whole_text_encoding(spark):
     assert sorted(tuple(r) for r in read_token_archive(manifest).collect()) == expected
 
 
+def test_new_words_are_encoded_together():
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.calls = tokenizer, []
+
+        def encode_batch_fast(self, texts, **options):
+            self.calls += texts
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = WordEncoder(tokenizer_file(), end_id=2)
+    encoder.ids, plain = {}, encoder.tokenizer
+    encoder.tokenizer = counted = Counted(plain)
+    texts = [" ".join(f"word{k}x" for k in range(500)), "~ a~b ~~ \u0301e caf\u00e9, <|endoftext|>~", ""]
+    found = encoder.encode([t.encode() for t in texts])
+    assert [np.frombuffer(f, encoder.dtype).tolist() for f in found] == [[*plain.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert len(counted.calls) < 10
+
+
 def test_web_archive_round_trip(spark):
     page = "<p>é</p>" * 200
     pages = [(1, "http://a", page), (2, None, page), (9, "http://b\r\nX: y", page), (3, "u", None), (4, "u", "small"), (5, "u", "small"), (None, "u", page)]
