@@ -238,7 +238,7 @@ def quality_parts(df: DataFrame) -> dict:
     """Small per-column and table summaries every quality result is assembled from."""
     cols = df.columns
     stats = df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    n_rows, dups = stats["n_rows"], extra_copies(df).first()["duplicate_rows"]
+    n_rows, dups = stats["n_rows"], extra_copies(df, stats["n_rows"]).first()["duplicate_rows"]
     missing = [(c, stats[f"m{i}"]) for i, c in enumerate(cols)]
     outliers = [r.asDict() for r in outlier_report(df, n_rows).collect()]
     pos = {c: i for i, c in enumerate(cols)}
