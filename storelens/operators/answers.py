@@ -102,8 +102,8 @@ def answer_questions(turns: DataFrame, lines: DataFrame, columns: list[str]) ->
         "conv_id", "turn", "intent", "operation", "metric", "dimension", "matched", "measure", F.coalesce("region", F.lit(ALL)).alias("region"),
         F.coalesce("year", F.lit(ALL)).alias("year"), simple[norm_alnum(F.col("metric"))].alias("name"))
     numeric, text = numeric_columns(lines), string_columns(lines)
-    # Only columns that some question names are summed.
-    named = [r.name for r in tags.select(simple[norm_alnum(F.col("metric"))].alias("name")).distinct().collect() if r.name in numeric + text]
+    # Only columns that some question wants a number or group of are summed; many are just mentioned or counted.
+    named = [r.name for r in tags.where("operation NOT IN ('', 'count')").select(simple[norm_alnum(F.col("metric"))].alias("name")).distinct().collect() if r.name in numeric + text]
 
     totals, place = line_totals(lines, named), ["region", "year"]
     rows = totals.where("name = 'rows'").select(*place, "n_rows")

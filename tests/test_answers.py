@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from storelens.operators import answers
 from storelens.operators.answers import answer_questions
 from storelens.sources.tables import chat_turns, order_lines
 from storelens.plans import questions as jobs
@@ -46,17 +47,27 @@ def test_each_question_gets_its_answer(spark):
     assert {q: found[k] for k, q in enumerate(QUESTIONS)} == QUESTIONS and len(found) == len(QUESTIONS)
 
 
+def test_columns_that_are_only_mentioned_or_counted_are_not_summed(spark, monkeypatch):
+    summed, totals = [], answers.line_totals
+    monkeypatch.setattr(answers, "line_totals", lambda lines, columns: summed.extend(columns) or totals(lines, columns))
+    asked = ["tell me about the customer", "count sales in 2024", "highest region", "average profit"]  # made up for the test
+    turns = [(k, 1, "user", q, datetime(2024, 1, 1)) for k, q in enumerate(asked)]
+    lines = spark.createDataFrame(LINES, SCHEMA)
+    answer_questions(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, sent_at timestamp"), lines, lines.columns)
+    assert sorted(summed) == ["profit", "region"]
+
+
 def test_numbers_equal_filtered_lines(spark, sf001):
-    answers = {(r.conv_id, r.turn): r for r in jobs.answer_questions(spark, sf001).collect()}
+    found = {(r.conv_id, r.turn): r for r in jobs.answer_questions(spark, sf001).collect()}
     tags = jobs.tag_questions(spark, sf001).dropDuplicates(["conv_id", "turn"]).collect()
-    assert len(answers) == len(tags) == chat_turns(spark, sf001).where("role = 'user'").select("conv_id", "turn").distinct().count()
+    assert len(found) == len(tags) == chat_turns(spark, sf001).where("role = 'user'").select("conv_id", "turn").distinct().count()
     lines = order_lines(spark, sf001).toPandas()
     region, year = lines.region.str.lower(), lines.order_date.str.extract(r"^\d\d/\d\d/(\d{4})$")[0]
     valid = lines.order_date.isin([r[0] for r in order_lines(spark, sf001).selectExpr("order_date").where(
         "try_to_timestamp(order_date, 'dd/MM/yyyy') IS NOT NULL").distinct().collect()])
     checked = 0
     for t in tags:
-        own, r = lines[((region == t.region) if t.region else True) & ((valid & (year == t.year)) if t.year else lines.row_id.notna())], answers[t.conv_id, t.turn]
+        own, r = lines[((region == t.region) if t.region else True) & ((valid & (year == t.year)) if t.year else lines.row_id.notna())], found[t.conv_id, t.turn]
         assert r.n_rows == len(own)
         if r.status == "number" and t.metric in ("Sales", "Profit", "Quantity") and t.operation in ("sum", "average"):
             values = own[t.metric.lower()].dropna()
