Sum the months once for all report tables: scheduled_report_tables

Symptom: Building the reports went through the order lines again for every table that is by month.
Evidence: Monthly growth, monthly volume, the year and month matrix and the forecast together parsed dates and summed sales in seven passes over the lines.
Fix: The monthly sums, one row per month, are kept while the report tables are written, and all four tables start from them.
Effect: at 1 GB of input CPU 1575 -> 1230 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 22.46 -> 15.95 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7599 -> 5351 s, shuffle 3.54 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 128.92 -> 91.54 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1456 -> 1201 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 22.41 -> 15.91 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -154,10 +154,7 @@ def month_of_year_totals(lines: DataFrame) -> DataFrame:
 
 
 def year_month_matrix(lines: DataFrame) -> DataFrame:
-    d = order_dt(lines)
-    g = (lines.select(F.year(d).alias("year"), F.month(d).alias("month"), "sales")
-         .where(F.col("year").isNotNull()).groupBy("year", "month")
-         .agg(money_sum("sales").alias("sales")))
+    g = monthly_series(lines).select(F.year("period").alias("year"), F.month("period").alias("month"), F.col("value").alias("sales"))
     years = g.select("year").distinct()
     grid = years.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
     full = grid.join(g, ["year", "month"], "left").select(

@@ -149,6 +149,8 @@ def scheduled_report_tables(spark: SparkSession, tables_dir: str, output_dir: st
     out = f"{root}/runs/run={run}"
     started = time.time()
     lines = order_lines(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per month. Four of the tables start from these sums, and Spark takes them from here.
+    months = timeseries.monthly_series(lines).persist(StorageLevel.MEMORY_AND_DISK)
     status, error = "success", None
     counts = []
     try:
@@ -159,6 +161,7 @@ def scheduled_report_tables(spark: SparkSession, tables_dir: str, output_dir: st
         status, error = "failure", str(exc)[:500]
         raise
     finally:
+        months.unpersist()
         lines.unpersist()
         log = spark.createDataFrame(
             [(run, schedule_id, "scheduled_report", status, error, out,

@@ -70,3 +70,22 @@ def test_quality_csv_round_trip(spark, sf01, tmp_path):
     direct = quality.missing_report(raw_order_lines(spark, sf01))
     assert_rows_close(rows_of(back), rows_of(direct))
     assert (tmp_path / "q" / "profile").exists()
+
+
+def test_report_tables_by_month_start_from_one_sum(spark, sf001, tmp_path, monkeypatch):
+    from storelens.plans import reports
+
+    starts, build = {}, reports.report_tables
+
+    def watched(lines):
+        tables = build(lines)
+        for name, table in tables.items():
+            leaves = table._jdf.queryExecution().withCachedData().collectLeaves()
+            starts[name] = {leaves.apply(i).output().mkString(",").split("#")[0] for i in range(leaves.size())}
+        return tables
+
+    monkeypatch.setattr(reports, "report_tables", watched)
+    counts = {r.table_name: r.n_rows for r in reports.scheduled_report_tables(spark, sf001, output_dir=str(tmp_path)).collect()}
+    by_month = ["monthly_growth", "monthly_volume", "year_month", "forecast"]
+    assert [starts[name] for name in by_month] == [{"period"}] * 4 and starts["profit_vs_sales"] == {"row_id"}
+    assert counts["year_month"] == retail.year_month_matrix(spark, sf001).count() and counts["forecast"] == 6
